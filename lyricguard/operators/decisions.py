@@ -10,8 +10,11 @@ Three models, three rules:
   reaches the threshold (missing scores count as 0); the model's own result
   is ignored and the category that fired is named.
 
-All rules are column expressions; :func:`decide_outputs` evaluates them for
-every model in one pass after one deduplicating aggregate.
+The rules run in stages: one projection reads the first annotation's result
+and parses each metadata score once, the next takes the top category score,
+and the last applies the rules to those columns.  Writing the rules straight
+over the annotation would repeat every parse inside each comparison and
+outgrow the generated-code size limit.
 """
 
 from __future__ import annotations
@@ -36,44 +39,73 @@ CATEGORIES = ("toxic", "severe_toxic", "obscene", "threat", "insult", "identity_
 TRIGGER_ORDER = ("obscene", "insult", "severe_toxic", "identity_hate", "threat")
 BELOW_THRESHOLD = "clean_below_threshold"
 POSITIVE_TOXICITY_RESULTS = ("toxic",)
+# Metadata keys read by the rules.
+SCORE_KEYS = ("explicit", "toxicity", *CATEGORIES)
 
 DECISION_COLUMNS = ("model", "song_id", "scored_at", "batch", "label", "prediction", "prediction_str", "score")
 
+RESULT = "_result"
+TOP = "_top"
 
-def zero_shot_rule(ann: Column) -> tuple[Column, Column, Column]:
-    result = ann.getField("result")
-    prediction = F.when(result == F.lit("explicit"), F.lit(1.0)).otherwise(F.lit(0.0))
-    score = F.coalesce(metadata_score(ann, "explicit"), F.lit(0.5))
-    return prediction, result, score
 
+def _score(key: str) -> Column:
+    return F.col(f"_s_{key}")
 
-def toxicity_rule(ann: Column) -> tuple[Column, Column, Column]:
-    result = F.lower(ann.getField("result"))
-    prediction = F.when(result.isin(*POSITIVE_TOXICITY_RESULTS), F.lit(1.0)).otherwise(F.lit(0.0))
-    score = F.coalesce(metadata_score(ann, "toxic"), metadata_score(ann, "toxicity"), prediction)
-    return prediction, result, score
+
+def with_parsed_scores(df: DataFrame, annotations: str = "annotations") -> DataFrame:
+    """Add the first annotation's result and every metadata score the rules read, parsed once."""
+    ann = first_annotation(annotations)
+    parsed = df.select(
+        "*",
+        ann.getField("result").alias(RESULT),
+        *[metadata_score(ann, k).alias(f"_s_{k}") for k in SCORE_KEYS],
+    )
+    top = F.greatest(*[F.coalesce(_score(c), F.lit(0.0)) for c in CATEGORIES])
+    return parsed.withColumn(TOP, top)
 
 
-def category_scores(ann: Column) -> dict[str, Column]:
-    return {c: F.coalesce(metadata_score(ann, c), F.lit(0.0)) for c in CATEGORIES}
+def _drop_staging(df: DataFrame) -> DataFrame:
+    return df.drop(RESULT, TOP, *[f"_s_{k}" for k in SCORE_KEYS])
 
 
-def top_category_score(ann: Column) -> Column:
-    return F.greatest(*category_scores(ann).values())
+def zero_shot_rule() -> tuple[Column, Column, Column]:
+    """(prediction, prediction_str, score) over staged columns."""
+    result = F.col(RESULT)
+    prediction = F.when(result == F.lit("explicit"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return prediction, result, F.coalesce(_score("explicit"), F.lit(0.5))
+
+
+def toxicity_rule() -> tuple[Column, Column, Column]:
+    result = F.lower(F.col(RESULT))
+    prediction = F.when(result.isin(*POSITIVE_TOXICITY_RESULTS), F.lit(1.0)).otherwise(F.lit(0.0))
+    return prediction, result, F.coalesce(_score("toxic"), _score("toxicity"), prediction)
 
 
-def threshold_rule(ann: Column, threshold: float | Column = DEFAULT_THRESHOLD) -> tuple[Column, Column, Column, Column]:
+def threshold_rule(threshold: float | Column = DEFAULT_THRESHOLD) -> tuple[Column, Column, Column, Column]:
     """(prediction, prediction_str, score, trigger_label) of the category-threshold rule."""
-    scores = category_scores(ann)
-    top = F.greatest(*scores.values())
+    top = F.col(TOP)
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     fired = top >= t
-    prediction = F.when(fired, F.lit(1.0)).otherwise(F.lit(0.0))
     trigger = F.when(~fired, F.lit(BELOW_THRESHOLD))
     for name in TRIGGER_ORDER:
-        trigger = trigger.when(scores[name] == top, F.lit(name))
+        trigger = trigger.when(F.coalesce(_score(name), F.lit(0.0)) == top, F.lit(name))
     trigger = trigger.otherwise(F.lit("toxic"))
-    return prediction, F.lower(ann.getField("result")), top, trigger
+    prediction = F.when(fired, F.lit(1.0)).otherwise(F.lit(0.0))
+    return prediction, F.lower(F.col(RESULT)), top, trigger
+
+
+def decide(df: DataFrame, model: str, threshold: float = DEFAULT_THRESHOLD, annotations: str = "annotations") -> DataFrame:
+    """``df`` plus prediction, prediction_str, score (and trigger_label for the category model)."""
+    staged = with_parsed_scores(df, annotations)
+    if model == ZERO_SHOT:
+        cols = dict(zip(("prediction", "prediction_str", "score"), zero_shot_rule()))
+    elif model == TOXICITY:
+        cols = dict(zip(("prediction", "prediction_str", "score"), toxicity_rule()))
+    elif model == TOXIC_CATEGORIES:
+        cols = dict(zip(("prediction", "prediction_str", "score", "trigger_label"), threshold_rule(threshold)))
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    return _drop_staging(staged.withColumns(cols)).drop(annotations)
 
 
 def distinct_outputs(outputs: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -85,21 +117,22 @@ def distinct_outputs(outputs: DataFrame, models: Sequence[str] = MODELS) -> Data
     return outputs.where(F.col("model").isin(*models)).dropDuplicates(["model", "song_id", "scored_at"])
 
 
-def decide_outputs(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD, models: Sequence[str] = MODELS) -> DataFrame:
+def apply_rules(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Apply each model's rule to its own rows: DECISION_COLUMNS plus ``trigger_label``.
 
+    Row-wise only, so it serves batch jobs and streaming micro-batches alike.
     ``trigger_label`` is only set for the category model.
     """
-    ann = first_annotation("annotations")
+    staged = with_parsed_scores(outputs)
     model = F.col("model")
-    zp, zs, zsc = zero_shot_rule(ann)
-    tp, ts, tsc = toxicity_rule(ann)
-    cp, cs, csc, ctrig = threshold_rule(ann, threshold)
+    zp, zs, zsc = zero_shot_rule()
+    tp, ts, tsc = toxicity_rule()
+    cp, cs, csc, ctrig = threshold_rule(threshold)
 
     def by_model(z: Column, t: Column, c: Column) -> Column:
         return F.when(model == ZERO_SHOT, z).when(model == TOXICITY, t).otherwise(c)
 
-    return distinct_outputs(outputs, models).select(
+    return staged.select(
         "model",
         "song_id",
         "scored_at",
@@ -112,12 +145,17 @@ def decide_outputs(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD, mod
     )
 
 
+def decide_outputs(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD, models: Sequence[str] = MODELS) -> DataFrame:
+    """Deduplicated outputs of ``models`` decided by their rules."""
+    return apply_rules(distinct_outputs(outputs, models), threshold)
+
+
 def decode_model(outputs: DataFrame, model: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Decisions of one model without the model column."""
     cols = ["song_id", "scored_at", "batch", "label", "prediction", "prediction_str", "score"]
     if model == TOXIC_CATEGORIES:
         cols.append("trigger_label")
-    return decide_outputs(outputs, threshold, models=(model,)).select(*cols)
+    return decide(distinct_outputs(outputs, (model,)), model, threshold).select(*cols)
 
 
 def threshold_sweep(outputs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -127,9 +165,8 @@ def threshold_sweep(outputs: DataFrame, thresholds: Sequence[float]) -> DataFram
     repeated per threshold with ``explode`` (a fixed, small fan-out), giving
     (threshold, song_id, scored_at, batch, label, prediction, score).
     """
-    ann = first_annotation("annotations")
-    rows = distinct_outputs(outputs, (TOXIC_CATEGORIES,)).select(
-        "song_id", "scored_at", "batch", "label", top_category_score(ann).alias("score")
+    rows = with_parsed_scores(distinct_outputs(outputs, (TOXIC_CATEGORIES,))).select(
+        "song_id", "scored_at", "batch", "label", F.col(TOP).alias("score")
     )
     ts = F.array(*[F.lit(float(t)) for t in thresholds])
     return rows.select(
