@@ -2,9 +2,10 @@
 
 The corpus has one row per distinct cleaned text: the row with the lowest
 ``song_id`` survives and keeps its label.  Deduplication is a single
-``groupBy(text)`` with ``min(struct(song_id, label))``, an algebraic aggregate
-that Spark combines map-side, so a text copied into a third of all rows still
-shuffles only one partial row per task.
+``groupBy(text)`` with ``min(song_id)`` and ``min_by(label, song_id)``:
+fixed-width buffers, so Spark plans a hash aggregate combined map-side, and a
+text copied into a third of all rows still shuffles only one partial row per
+task.
 
 The word-count filter is evaluated on the aggregate's output.  A filter on
 the cleaned text written before the aggregate would be pushed below the
@@ -84,16 +85,12 @@ def deduplicate_texts(
     return (
         candidates.groupBy("text")
         .agg(
-            F.min(F.struct("song_id", "label")).alias("keep"),
+            F.min("song_id").alias("song_id"),
+            F.min_by("label", "song_id").alias("label"),
             F.max(word_count("text")).alias("n_words"),
         )
         .where(F.col("n_words") >= min_words)
-        .select(
-            F.col("keep.song_id").alias("song_id"),
-            "text",
-            F.col("keep.label").alias("label"),
-            split_of("text", salt, train_buckets).alias("split"),
-        )
+        .select("song_id", "text", "label", split_of("text", salt, train_buckets).alias("split"))
     )
 
 
@@ -143,7 +140,7 @@ def corpus_rejects(
     return (
         rows.join(kept, on=id_col, how="left_anti")
         .withColumn("reason", F.coalesce(F.col("reason"), F.lit("duplicate")))
-        .dropDuplicates([id_col])
+        .distinct()
     )
 
 
@@ -205,21 +202,13 @@ def duplicate_label_conflicts(
 def cleaned_per_song(raw: DataFrame, id_col: str = "song_id", text_col: str | None = None) -> DataFrame:
     """One row per distinct song with its cleaned lyrics."""
     text_c = text_col or resolve_columns(raw, ("text",))["text"]
-    return (
-        raw.select(F.col(id_col).alias("song_id"), F.col(text_c).alias("text"))
-        .dropDuplicates(["song_id"])
-        .select("song_id", clean_text("text").alias("clean_text"))
-    )
+    return raw.select(F.col(id_col).alias("song_id"), clean_text(F.col(text_c)).alias("clean_text")).distinct()
 
 
 def label_per_song(raw: DataFrame, id_col: str = "song_id", label_col: str | None = None) -> DataFrame:
     """One row per distinct song with its normalised label."""
     label_c = label_col or resolve_columns(raw, ("explicit",))["explicit"]
-    return (
-        raw.select(F.col(id_col).alias("song_id"), F.col(label_c).alias("raw_label"))
-        .dropDuplicates(["song_id"])
-        .select("song_id", normalize_label("raw_label").alias("label"))
-    )
+    return raw.select(F.col(id_col).alias("song_id"), normalize_label(F.col(label_c)).alias("label")).distinct()
 
 
 def merge_corpus(stored: DataFrame, new_rows: DataFrame, min_words: int = MIN_WORDS, salt: str = SPLIT_SALT) -> DataFrame:
@@ -231,23 +220,23 @@ def merge_corpus(stored: DataFrame, new_rows: DataFrame, min_words: int = MIN_WO
     the stored row: a new text, or a lower song_id that replaces the old one.
     Merging the same rows twice yields the same corpus with nothing changed.
     """
-    old = stored.select(
-        "song_id", "label", "text", F.lit(False).alias("from_new")
-    )
+    old = stored.select("song_id", "label", "text", F.lit(False).alias("from_new"))
     new = labelled_candidates(new_rows).select("song_id", "label", "text", F.lit(True).alias("from_new"))
     return (
         old.unionByName(new)
         .groupBy("text")
         .agg(
-            F.min(F.struct("song_id", "from_new", "label")).alias("keep"),
+            F.min("song_id").alias("song_id"),
+            F.min_by("label", "song_id").alias("label"),
+            F.min(F.when(~F.col("from_new"), F.col("song_id"))).alias("stored_id"),
             F.max(word_count("text")).alias("n_words"),
         )
         .where(F.col("n_words") >= min_words)
         .select(
-            F.col("keep.song_id").alias("song_id"),
+            "song_id",
             "text",
-            F.col("keep.label").alias("label"),
+            "label",
             split_of("text", salt).alias("split"),
-            F.col("keep.from_new").alias("changed"),
+            (F.col("stored_id").isNull() | (F.col("song_id") < F.col("stored_id"))).alias("changed"),
         )
     )

@@ -108,13 +108,9 @@ def decide(df: DataFrame, model: str, threshold: float = DEFAULT_THRESHOLD, anno
     return _drop_staging(staged.withColumns(cols)).drop(annotations)
 
 
-def distinct_outputs(outputs: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """Classifier outputs of ``models``, one row per (model, song_id, scored_at).
-
-    Rows sharing those keys are copies (a retried batch), so any one stands
-    for all; ``dropDuplicates`` combines them map-side before the shuffle.
-    """
-    return outputs.where(F.col("model").isin(*models)).dropDuplicates(["model", "song_id", "scored_at"])
+def model_outputs(outputs: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+    """Classifier outputs of ``models`` (filter pushed to the scan)."""
+    return outputs.where(F.col("model").isin(*models))
 
 
 def apply_rules(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -146,8 +142,14 @@ def apply_rules(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
 
 
 def decide_outputs(outputs: DataFrame, threshold: float = DEFAULT_THRESHOLD, models: Sequence[str] = MODELS) -> DataFrame:
-    """Deduplicated outputs of ``models`` decided by their rules."""
-    return apply_rules(distinct_outputs(outputs, models), threshold)
+    """Outputs of ``models`` decided by their rules, one row per (model, song_id, scored_at).
+
+    Rows sharing those keys are copies (a retried batch) and decide alike, so
+    the rules run first, row by row, and ``distinct`` then collapses the
+    small decided rows: a hash aggregate combined map-side, with the bulky
+    annotation arrays already dropped before the shuffle.
+    """
+    return apply_rules(model_outputs(outputs, models), threshold).distinct()
 
 
 def decode_model(outputs: DataFrame, model: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -155,7 +157,7 @@ def decode_model(outputs: DataFrame, model: str, threshold: float = DEFAULT_THRE
     cols = ["song_id", "scored_at", "batch", "label", "prediction", "prediction_str", "score"]
     if model == TOXIC_CATEGORIES:
         cols.append("trigger_label")
-    return decide(distinct_outputs(outputs, (model,)), model, threshold).select(*cols)
+    return decide(model_outputs(outputs, (model,)), model, threshold).select(*cols).distinct()
 
 
 def threshold_sweep(outputs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -165,9 +167,9 @@ def threshold_sweep(outputs: DataFrame, thresholds: Sequence[float]) -> DataFram
     repeated per threshold with ``explode`` (a fixed, small fan-out), giving
     (threshold, song_id, scored_at, batch, label, prediction, score).
     """
-    rows = with_parsed_scores(distinct_outputs(outputs, (TOXIC_CATEGORIES,))).select(
+    rows = with_parsed_scores(model_outputs(outputs, (TOXIC_CATEGORIES,))).select(
         "song_id", "scored_at", "batch", "label", F.col(TOP).alias("score")
-    )
+    ).distinct()
     ts = F.array(*[F.lit(float(t)) for t in thresholds])
     return rows.select(
         F.explode(ts).alias("threshold"), "song_id", "scored_at", "batch", "label", "score"

@@ -2,7 +2,9 @@
 
 Token-level vectors are pooled inside the row that carries them with
 higher-order array functions, before any shuffle, so they are never stored
-or moved between tasks; deduplication happens on the pooled rows.
+or moved between tasks; deduplication happens on the pooled rows.  Copies of an encoder row are
+identical, so deduplication is a ``distinct`` over the derived columns (a
+hash aggregate) rather than ``first()`` over nested arrays (a sort).
 """
 
 from __future__ import annotations
@@ -69,9 +71,9 @@ def pooled_token_vectors(outputs: DataFrame, encoder: str = TOKEN_BERT) -> DataF
     pooled = outputs.where(F.col("encoder") == encoder).select(
         "song_id", "encoded_at", mean_pool("annotations").alias("pooled")
     )
-    return pooled.dropDuplicates(["song_id", "encoded_at"]).select(
-        "song_id", "encoded_at", F.size("pooled").alias("dim"), "pooled"
-    ).withColumn("dim", F.when(F.col("pooled").isNotNull(), F.col("dim")))
+    return pooled.distinct().select(
+        "song_id", "encoded_at", F.when(F.col("pooled").isNotNull(), F.size("pooled")).alias("dim"), "pooled"
+    )
 
 
 def sentence_embeddings(outputs: DataFrame, encoders: Sequence[str] = SENTENCE_ENCODERS, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -80,7 +82,7 @@ def sentence_embeddings(outputs: DataFrame, encoders: Sequence[str] = SENTENCE_E
         outputs.where(F.col("encoder").isin(*encoders))
         .select("song_id", "encoder", "encoded_at", sentence_vector("annotations").alias("embedding"))
         .where(has_dim("embedding", dim))
-        .dropDuplicates(["song_id", "encoder", "encoded_at"])
+        .distinct()
     )
 
 
@@ -99,7 +101,7 @@ def embedding_quality(outputs: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame
         .when(has_nan, F.lit("nan"))
         .otherwise(F.lit("valid"))
     )
-    rows = outputs.dropDuplicates(["song_id", "encoder", "encoded_at"]).select("encoder", status.alias("status"))
+    rows = outputs.select("song_id", "encoder", "encoded_at", status.alias("status")).distinct()
     return rows.groupBy("encoder").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("null", "empty", "bad_length", "nan", "valid")],

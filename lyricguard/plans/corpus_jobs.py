@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lyricguard.operators import corpus as C
 from lyricguard.sources.sinks import land_raw, materialize, write_splits
-from lyricguard.sources.tables import read_table
+from lyricguard.sources.tables import read_table, spread
 from lyricguard.sources.workspace import job_dir
 
 log = logging.getLogger(__name__)
@@ -25,8 +25,9 @@ RAW_TABLE = "songs_raw"
 MERGE_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, RAW_TABLE)
+def _raw(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Raw song rows, spread over the cluster when the scan alone would not be."""
+    return read_table(spark, source_dir, RAW_TABLE, columns, spread_out=True)
 
 
 def prepare_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def prepare_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     land_raw(_raw(spark, source_dir), f"{out}/raw")
     landed = spark.read.parquet(f"{out}/raw")
     found = C.resolve_columns(landed, ("text", "explicit"))
-    slim = landed.select("song_id", found["text"], found["explicit"])
+    slim = spread(landed.select("song_id", found["text"], found["explicit"]))
     corpus = C.build_corpus(slim, text_col=found["text"], label_col=found["explicit"])
     write_splits(corpus, f"{out}/splits")
     stored = spark.read.parquet(f"{out}/splits").select(*C.CORPUS_COLUMNS)
@@ -56,7 +57,7 @@ def stored_corpus(spark: SparkSession, source_dir: str, split: str | None = None
     Reading one split prunes the other partition at the scan.
     """
     out = job_dir(spark, source_dir, "corpus_tables")
-    corpus = C.build_corpus(_raw(spark, source_dir).select("song_id", "text", "Explicit"))
+    corpus = C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"]))
     write_splits(corpus, out)
     stored = spark.read.parquet(out).select(*C.CORPUS_COLUMNS)
     if split is not None:
@@ -74,7 +75,7 @@ def raw_zone_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_lyrics_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned lyrics per distinct song."""
-    return C.cleaned_per_song(read_table(spark, source_dir, RAW_TABLE, ["song_id", "text"]))
+    return C.cleaned_per_song(_raw(spark, source_dir, ["song_id", "text"]))
 
 
 def normalize_explicit_label(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,14 +85,12 @@ def normalize_explicit_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corpus documents per split and label."""
-    raw = read_table(spark, source_dir, RAW_TABLE, ["song_id", "text", "Explicit"])
-    return C.split_label_counts(C.build_corpus(raw))
+    return C.split_label_counts(C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"])))
 
 
 def label_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corpus documents per label with their share, ordered by label."""
-    raw = read_table(spark, source_dir, RAW_TABLE, ["song_id", "text", "Explicit"])
-    return C.label_distribution(C.build_corpus(raw))
+    return C.label_distribution(C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"])))
 
 
 def corpus_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def label_spelling_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned texts shared by several songs and whether their labels disagree."""
-    return C.duplicate_label_conflicts(read_table(spark, source_dir, RAW_TABLE, ["song_id", "text", "Explicit"]))
+    return C.duplicate_label_conflicts(_raw(spark, source_dir, ["song_id", "text", "Explicit"]))
 
 
 def corpus_merge_after_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def corpus_merge_after_cutoff(spark: SparkSession, source_dir: str) -> DataFrame
     the merge never reads and overwrites the same files.
     """
     out = job_dir(spark, source_dir, "corpus_merge")
-    raw = read_table(spark, source_dir, RAW_TABLE, ["song_id", "text", "Explicit", "landed_at"])
+    raw = _raw(spark, source_dir, ["song_id", "text", "Explicit", "landed_at"])
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
     before = raw.where(F.col("landed_at") < cutoff).drop("landed_at")
     after = raw.where(F.col("landed_at") >= cutoff).drop("landed_at")

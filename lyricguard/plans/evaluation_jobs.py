@@ -27,9 +27,13 @@ PREVIEW_ROWS = 10
 
 
 def run_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored test predictions, one row per (run_id, song_id)."""
+    """Stored test predictions, one row per (run_id, song_id).
+
+    Rows repeated within a run are identical copies, so ``distinct`` (a hash
+    aggregate) removes them.
+    """
     cols = ["run_id", "model", "song_id", "label", "prediction", "score"]
-    return read_table(spark, source_dir, PREDICTIONS, cols).dropDuplicates(["run_id", "song_id"])
+    return read_table(spark, source_dir, PREDICTIONS, cols).distinct()
 
 
 def _with_all_runs(counts: DataFrame, per_run: DataFrame) -> DataFrame:
@@ -68,12 +72,16 @@ def auc_roc_binned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eight metrics per run, also stored as one JSON record per run (replaced on rerun)."""
+    """The eight metrics per run, stored as a JSON-lines table of one record per run.
+
+    A rerun replaces the table.  Records are not partitioned by run: runs
+    are many and small, and one folder per run would flood the file system.
+    """
     metrics = M.evaluate(run_predictions(spark, source_dir), ["run_id", "model"])
     metrics = metrics.select("run_id", "model", "n_rows", *M.METRIC_COLUMNS)
     out = job_dir(spark, source_dir, "run_metrics")
-    metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(out)
-    return metrics
+    metrics.write.mode("overwrite").json(out)
+    return spark.read.schema(metrics.schema).json(out)
 
 
 def classification_report_per_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,13 +109,13 @@ def run_corpus_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
         .where(F.col("label").isNotNull())
     )
     survivors = labelled.groupBy("text").agg(
-        F.min(F.struct("song_id", "label")).alias("keep"), F.max(word_count("text")).alias("n_words")
+        F.min("song_id").alias("song_id"),
+        F.min_by("label", "song_id").alias("label"),
+        F.max(word_count("text")).alias("n_words"),
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("n_words") >= MIN_WORDS).select(
-            F.col("keep.song_id").alias("song_id"), "text", F.col("keep.label").alias("label")
-        )
+        changed = batch.where(F.col("n_words") >= MIN_WORDS).select("song_id", "text", "label")
         write_batch(changed, f"{out_dir}/changes", batch_id)
 
     corpus_query = run_available(
@@ -146,8 +146,8 @@ def streamed_corpus(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = read_batches(spark, f"{out_dir}/changes", CHANGE_SCHEMA)
     return (
         changes.groupBy("text")
-        .agg(F.min(F.struct("song_id", "label")).alias("keep"))
-        .select(F.col("keep.song_id").alias("song_id"), "text", F.col("keep.label").alias("label"), split_of("text").alias("split"))
+        .agg(F.min("song_id").alias("song_id"), F.min_by("label", "song_id").alias("label"))
+        .select("song_id", "text", "label", split_of("text").alias("split"))
     )
 
 
