@@ -50,6 +50,21 @@ def _text_and_label(raw: DataFrame, text_col: str | None, label_col: str | None)
     return text_col or found["text"], label_col or found["explicit"]
 
 
+def drop_incomplete(rows: DataFrame, text_col: str = "raw_text", label_col: str = "raw_label") -> DataFrame:
+    """Drop rows whose text or raw label is null."""
+    return rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+
+
+def filter_min_words(corpus: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text") -> DataFrame:
+    """Keep cleaned texts of at least ``min_words`` words (split on single spaces).
+
+    Use it on stored or aggregated text; right after the cleaning projection
+    Catalyst would push it below that projection with a second copy of the
+    regex chain (the corpus builder filters on an aggregate instead).
+    """
+    return corpus.where(word_count(text_col) >= min_words)
+
+
 def labelled_candidates(
     raw: DataFrame,
     id_col: str = "song_id",
@@ -58,13 +73,13 @@ def labelled_candidates(
 ) -> DataFrame:
     """Rows with text and a recognised label, cleaned: (song_id, label, text)."""
     text_c, label_c = _text_and_label(raw, text_col, label_col)
+    rows = raw.select(
+        F.col(id_col).alias("song_id"),
+        F.col(text_c).alias("raw_text"),
+        F.col(label_c).alias("raw_label"),
+    )
     return (
-        raw.select(
-            F.col(id_col).alias("song_id"),
-            F.col(text_c).alias("raw_text"),
-            F.col(label_c).alias("raw_label"),
-        )
-        .where(F.col("raw_text").isNotNull() & F.col("raw_label").isNotNull())
+        drop_incomplete(rows)
         .select("song_id", normalize_label("raw_label").alias("label"), clean_text("raw_text").alias("text"))
         .where(F.col("label").isNotNull())
     )
@@ -144,6 +159,13 @@ def corpus_rejects(
     )
 
 
+def row_counts(raw: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Rows of the raw input and of each corpus split: (table, n_rows)."""
+    raw_n = raw.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw").alias("table"), "n_rows")
+    splits = corpus.groupBy(F.col("split").alias("table")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return raw_n.unionByName(splits)
+
+
 def split_label_counts(corpus: DataFrame) -> DataFrame:
     """Documents per (split, label) present in the corpus."""
     return corpus.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n_docs"))

@@ -40,6 +40,18 @@ def tokenize(df: DataFrame, input_col: str = "text") -> DataFrame:
     return df
 
 
+def token_rows(docs: DataFrame, key_col: str = "song_id", text_col: str = "text") -> DataFrame:
+    """(key, pos, token): one row per white-space token of each document, in order.
+
+    The long form some encoders take as input; empty tokens are skipped.
+    """
+    tokens = F.split(F.lower(F.col(text_col)), r"\s")
+    return (
+        docs.select(key_col, F.posexplode(tokens).alias("pos", "token"))
+        .where(F.col("token") != "")
+    )
+
+
 def _row_count(df: DataFrame) -> Column:
     """Row count of ``df`` as a scalar-subquery column."""
     return df.select(F.count(F.lit(1))).scalar()

@@ -9,14 +9,15 @@ of recomputing the regex chain and the deduplication shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lyricguard.operators import corpus as C
 from lyricguard.sources.sinks import land_raw, materialize, write_splits
-from lyricguard.sources.tables import read_table, spread
+from lyricguard.sources.tables import read_table, spread, table_path
 from lyricguard.sources.workspace import job_dir
 
 log = logging.getLogger(__name__)
@@ -39,27 +40,75 @@ def prepare_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     split tables.  Returns the stored corpus.
     """
     out = job_dir(spark, source_dir, "corpus")
-    land_raw(_raw(spark, source_dir), f"{out}/raw")
+    raw_seen = Observation("raw_rows")
+    land_raw(_raw(spark, source_dir).observe(raw_seen, F.count(F.lit(1)).alias("rows")), f"{out}/raw")
     landed = spark.read.parquet(f"{out}/raw")
     found = C.resolve_columns(landed, ("text", "explicit"))
     slim = spread(landed.select("song_id", found["text"], found["explicit"]))
     corpus = C.build_corpus(slim, text_col=found["text"], label_col=found["explicit"])
-    write_splits(corpus, f"{out}/splits")
+    split_seen = Observation("split_rows")
+    counted = corpus.observe(
+        split_seen,
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "test").alias("test"),
+    )
+    write_splits(counted, f"{out}/splits")
+    sizes = split_seen.get
+    log.info("raw rows %d, train %d, test %d", raw_seen.get["rows"], sizes["train"], sizes["test"])
     stored = spark.read.parquet(f"{out}/splits").select(*C.CORPUS_COLUMNS)
     for row in C.label_distribution(stored).collect():
         log.info("label %s: %d documents (%.4f)", row["label"], row["n_docs"], row["share"])
     return stored
 
 
+def _rules_fingerprint() -> str:
+    """Digest of every rule that decides the corpus, so a rule change rebuilds it."""
+    from lyricguard.functions import hashing, text
+
+    parts = [
+        text.TAG_PATTERN, text.URL_PATTERN, text.SYMBOL_PATTERN, text.EDGE_WHITESPACE_PATTERN,
+        *text.POSITIVE_SPELLINGS, "|", *text.NEGATIVE_SPELLINGS,
+        hashing.SPLIT_SALT, str(hashing.TRAIN_BUCKETS), str(C.MIN_WORDS),
+    ]
+    return hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Digest of a table's files (path, length, modification time) and the corpus rules.
+
+    The listing comes from the ``binaryFile`` source with only metadata
+    columns selected, so no file content is read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+        .orderBy("path")
+        .collect()
+    )
+    listing = "\n".join(f"{r['path']}\t{r['length']}\t{r['modificationTime']}" for r in files)
+    return hashlib.sha1((listing + _rules_fingerprint()).encode("utf-8")).hexdigest()[:16]
+
+
 def stored_corpus(spark: SparkSession, source_dir: str, split: str | None = None) -> DataFrame:
-    """Build the corpus once and read it back from the workspace.
+    """The corpus as a stored table, built once per version of the raw input.
 
+    The table lives under a folder named by the input's signature; jobs that
+    need the corpus read it from there instead of repeating the cleaning and
+    the deduplication shuffle, and a changed input or rule builds a new one.
     Reading one split prunes the other partition at the scan.
     """
-    out = job_dir(spark, source_dir, "corpus_tables")
-    corpus = C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"]))
-    write_splits(corpus, out)
-    stored = spark.read.parquet(out).select(*C.CORPUS_COLUMNS)
+    signature = input_signature(spark, table_path(source_dir, RAW_TABLE))
+    out = f"{job_dir(spark, source_dir, 'corpus_tables')}/{signature}"
+    try:
+        stored = spark.read.parquet(out)
+    except Exception as exc:  # not built yet for this input
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        write_splits(C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"])), out)
+        stored = spark.read.parquet(out)
+    stored = stored.select(*C.CORPUS_COLUMNS)
     if split is not None:
         stored = stored.where(F.col("split") == split)
     return stored

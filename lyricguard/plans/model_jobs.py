@@ -23,7 +23,7 @@ from lyricguard.operators import metrics as M
 from lyricguard.operators import models as MD
 from lyricguard.operators import sampling as S
 from lyricguard.plans.corpus_jobs import stored_corpus
-from lyricguard.sources.sinks import materialize, write_records
+from lyricguard.sources.sinks import materialize, staged_table, write_records
 from lyricguard.sources.tables import read_table
 from lyricguard.sources.workspace import job_dir
 
@@ -212,23 +212,26 @@ def pooled_vectors_for_training(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _mlp_on_vectors(spark: SparkSession, vectors: DataFrame, out: str, model_name: str) -> DataFrame:
+    """Stage the vectors, fit the perceptron on train, store test predictions, drop the stage."""
     watch = Stopwatch()
-    stored = materialize(vectors, f"{out}/vectors")
-    watch.mark("embed")
-    data = MD.with_label_value(stored.where(E.has_dim("embedding")).withColumn("features", array_to_vector("embedding")))
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("split") == "test")
-    try:
-        if train.isEmpty():
-            raise ValueError(f"{model_name}: no train songs have a usable vector")
-        dim = len(train.select("embedding").first()["embedding"])
-        model = MD.embedding_mlp(dim).fit(train)
-    finally:
-        train.unpersist()
-    watch.mark("train")
-    model.write().overwrite().save(f"{out}/model")
-    preds = _store_predictions(MD.predict_with_score(model, test), out)
-    watch.mark("infer")
+    with staged_table(vectors, out) as stored:
+        watch.mark("embed")
+        data = MD.with_label_value(
+            stored.where(E.has_dim("embedding")).withColumn("features", array_to_vector("embedding"))
+        )
+        train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+        test = data.where(F.col("split") == "test")
+        try:
+            if train.isEmpty():
+                raise ValueError(f"{model_name}: no train songs have a usable vector")
+            dim = len(train.select("embedding").first()["embedding"])
+            model = MD.embedding_mlp(dim).fit(train)
+        finally:
+            train.unpersist()
+        watch.mark("train")
+        model.write().overwrite().save(f"{out}/model")
+        preds = _store_predictions(MD.predict_with_score(model, test), out)
+        watch.mark("infer")
     params = {"layers": [dim, *MD.EMBEDDING_MLP_HIDDEN, 2], "max_iter": MD.MLP_MAX_ITER, "block_size": MD.MLP_BLOCK_SIZE}
     write_records(spark, _metrics_record(preds, model_name, params, watch), f"{out}/metrics")
     return preds

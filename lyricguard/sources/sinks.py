@@ -7,6 +7,8 @@ retried task leaves the same table behind.
 from __future__ import annotations
 
 import json
+import uuid
+from contextlib import contextmanager
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,24 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged_table(df: DataFrame, parent: str, partition_by: Sequence[str] = ()):
+    """Write ``df`` to a new folder under ``parent``, yield it read back, and remove the folder on exit.
+
+    For intermediate results that only the current job reads (vectors
+    before training, features before fitting).  Only the folder created
+    here is removed.
+    """
+    path = f"{parent.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    try:
+        yield materialize(df, path, partition_by)
+    finally:
+        jvm = df.sparkSession._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], replace_all: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 

@@ -31,3 +31,14 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_rerun_replaces_the_raw_zone(spark, sf0001):
+    from lyricguard.sources.workspace import job_dir
+
+    J.prepare_corpus(spark, sf0001)
+    J.prepare_corpus(spark, sf0001)
+    landed = spark.read.parquet(f"{job_dir(spark, sf0001, 'corpus')}/raw").count()
+    assert landed == spark.read.parquet(f"{sf0001}/songs_raw.parquet").count()
+    splits = spark.read.parquet(f"{job_dir(spark, sf0001, 'corpus')}/splits")
+    assert splits.count() == splits.select("song_id").distinct().count()

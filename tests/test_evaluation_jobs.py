@@ -47,3 +47,20 @@ def test_binned_auc_close_to_exact(spark, sf001):
             assert binned[run] is None
         else:
             assert abs(binned[run] - value) <= 0.01
+
+
+def test_retried_batch_leaves_the_table_unchanged(spark, sf001, tmp_path):
+    from lyricguard.operators import decisions as D
+
+    decisions = D.decide_outputs(J._outputs(spark, sf001)).select(*D.DECISION_COLUMNS)
+    path = str(tmp_path / "decisions")
+    J.write_decision_batches(decisions, path, fresh=True)
+
+    def table():
+        return sorted(tuple(r) for r in spark.read.parquet(path).select(*D.DECISION_COLUMNS).collect())
+
+    before = table()
+    J.write_decision_batches(decisions.where("batch = 0"), path, fresh=False)
+    J.write_decision_batches(decisions.where("batch IN (1, 2)"), path, fresh=False)
+    assert table() == before
+    assert len(before) == len({(r[0], r[1], r[2]) for r in before})

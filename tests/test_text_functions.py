@@ -81,3 +81,17 @@ def test_missing_columns_are_listed(spark):
 def test_columns_found_in_any_case(spark):
     raw = spark.createDataFrame([(1, "a b c d e f", "YES")], "song_id long, TEXT string, explicit string")
     assert build_corpus(raw).select(F.col("label")).collect()[0][0] == 1
+
+
+def test_row_counts_and_token_rows(spark):
+    from lyricguard.operators.corpus import row_counts
+    from lyricguard.operators.features import token_rows
+
+    raw = spark.createDataFrame(
+        [(1, "one two three four five", "Yes"), (2, "six seven eight nine ten", "no"), (3, None, "no")],
+        "song_id long, text string, Explicit string",
+    )
+    counts = dict(row_counts(raw, build_corpus(raw)).collect())
+    assert counts["raw"] == 3 and counts.get("train", 0) + counts.get("test", 0) == 2
+    toks = token_rows(build_corpus(raw)).collect()
+    assert [(r["pos"], r["token"]) for r in toks if r["song_id"] == 1] == list(enumerate("one two three four five".split()))
