@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricguard.operators import corpus as C
@@ -40,22 +40,15 @@ def prepare_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     split tables.  Returns the stored corpus.
     """
     out = job_dir(spark, source_dir, "corpus")
-    raw_seen = Observation("raw_rows")
-    land_raw(_raw(spark, source_dir).observe(raw_seen, F.count(F.lit(1)).alias("rows")), f"{out}/raw")
+    land_raw(read_table(spark, source_dir, RAW_TABLE), f"{out}/raw")
     landed = spark.read.parquet(f"{out}/raw")
     found = C.resolve_columns(landed, ("text", "explicit"))
     slim = spread(landed.select("song_id", found["text"], found["explicit"]))
     corpus = C.build_corpus(slim, text_col=found["text"], label_col=found["explicit"])
-    split_seen = Observation("split_rows")
-    counted = corpus.observe(
-        split_seen,
-        F.count_if(F.col("split") == "train").alias("train"),
-        F.count_if(F.col("split") == "test").alias("test"),
-    )
-    write_splits(counted, f"{out}/splits")
-    sizes = split_seen.get
-    log.info("raw rows %d, train %d, test %d", raw_seen.get["rows"], sizes["train"], sizes["test"])
+    write_splits(corpus, f"{out}/splits")
     stored = spark.read.parquet(f"{out}/splits").select(*C.CORPUS_COLUMNS)
+    for row in C.row_counts(landed, stored).collect():
+        log.info("%s rows: %d", row["table"], row["n_rows"])
     for row in C.label_distribution(stored).collect():
         log.info("label %s: %d documents (%.4f)", row["label"], row["n_docs"], row["share"])
     return stored
@@ -117,7 +110,7 @@ def stored_corpus(spark: SparkSession, source_dir: str, split: str | None = None
 def raw_zone_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite the raw zone with all raw rows and return the stored copy."""
     out = job_dir(spark, source_dir, "raw_zone")
-    raw = _raw(spark, source_dir)
+    raw = read_table(spark, source_dir, RAW_TABLE)
     land_raw(raw, out)
     return spark.read.parquet(out).select(*raw.columns)
 

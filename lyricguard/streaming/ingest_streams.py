@@ -25,7 +25,7 @@ from lyricguard.functions.python_side import ship_package
 from lyricguard.functions.text import clean_text, normalize_label, word_count
 from lyricguard.operators.corpus import MIN_WORDS, reject_reason
 from lyricguard.sources.csv_bodies import AUDIT_SCHEMA, RECORD_SCHEMA, audit_csv_files, parse_csv_files
-from lyricguard.streaming.common import BATCH_ID, parquet_stream, read_batches, relative_path, run_available, write_batch
+from lyricguard.streaming.common import parquet_stream, read_batches, relative_path, run_available, write_batch
 
 LATE_AFTER = "7 days"
 DEDUP_WATERMARK = "1 day"
@@ -212,14 +212,3 @@ def daily_submissions(spark: SparkSession, out_dir: str) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_on_time", "n_explicit", "n_late")]
     )
 
-
-__all__ = [
-    "BATCH_ID",
-    "run_csv_ingest",
-    "ingested_records",
-    "ingest_audit",
-    "run_corpus_ingest",
-    "streamed_corpus",
-    "run_daily_submissions",
-    "daily_submissions",
-]
