@@ -9,6 +9,7 @@ from ML vectors with ``vector_to_array`` on the JVM.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -43,6 +44,32 @@ SAMPLED_STEP_SIZE = 5e-4
 SAMPLED_HIDDEN = [64]
 
 
+# Rows per partition for iterative fits: linear models do little work per
+# row (sparse dot products); the perceptron does a dense forward and backward
+# pass per row, so it keeps more, smaller partitions.
+ROWS_PER_FIT_PARTITION = 50_000
+ROWS_PER_MLP_PARTITION = 2_500
+GRADIENT_MODELS = ("naive_bayes", "logistic_regression", "linear_svm")
+
+
+def for_iterative_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Persist training rows in partitions of about ``rows_per_partition`` rows.
+
+    Gradient-based fits run one Spark job per iteration; on small inputs
+    the per-task and tree-reduction overhead of many thin partitions
+    outweighs the work, so partitions are coalesced (never increased, so no
+    shuffle) to match the row count.  Large inputs keep their partitioning.
+    Returns a persisted frame; the caller unpersists it after fitting.
+    """
+    rows = df.count()
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, -(-rows // rows_per_partition))
+    fit_rows = df.coalesce(wanted) if wanted < current else df
+    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows.count()
+    return fit_rows
+
+
 def with_label_value(df: DataFrame, label_col: str = "label") -> DataFrame:
     """The integer label as the double column MLlib expects."""
     return df.withColumn(LABEL, F.col(label_col).cast("double"))

@@ -64,7 +64,7 @@ def _tfidf_split(spark: SparkSession, source_dir: str):
     features = FT.fit_tfidf(train)
     train_f = MD.with_label_value(features.transform(train)).select("song_id", "label", MD.LABEL, "features")
     test_f = MD.with_label_value(features.transform(test)).select("song_id", "label", MD.LABEL, "features")
-    return train_f.persist(StorageLevel.MEMORY_AND_DISK), test_f
+    return train_f, test_f
 
 
 def _fit_tfidf_model(name: str, train_f: DataFrame, test_f: DataFrame, out: str):
@@ -80,6 +80,10 @@ def _fit_tfidf_model(name: str, train_f: DataFrame, test_f: DataFrame, out: str)
 def _tfidf_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     out = job_dir(spark, source_dir, f"tfidf_{name}")
     train_f, test_f = _tfidf_split(spark, source_dir)
+    if name in MD.GRADIENT_MODELS:
+        train_f = MD.for_iterative_fit(train_f)
+    else:
+        train_f = train_f.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, stored, watch = _fit_tfidf_model(name, train_f, test_f, out)
     finally:
@@ -116,12 +120,14 @@ def tfidf_classifier_comparison(spark: SparkSession, source_dir: str) -> DataFra
     """
     out = job_dir(spark, source_dir, "tfidf_comparison")
     train_f, test_f = _tfidf_split(spark, source_dir)
+    train_f = train_f.persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = MD.for_iterative_fit(train_f)
     test_f = test_f.persist(StorageLevel.MEMORY_AND_DISK)
     train_times, scored = {}, []
     try:
         for name in MD.TFIDF_MODELS:
             started = time.time()
-            model = MD.tfidf_classifier(name).fit(train_f)
+            model = MD.tfidf_classifier(name).fit(narrow if name in MD.GRADIENT_MODELS else train_f)
             train_times[name] = round(time.time() - started, 1)
             preds = MD.predict_with_score(model, test_f, margin=name in MD.MARGIN_MODELS)
             scored.append(preds.select(F.lit(name).alias("model"), *PREDICTION_COLUMNS))
@@ -130,6 +136,7 @@ def tfidf_classifier_comparison(spark: SparkSession, source_dir: str) -> DataFra
             union = union.unionByName(df)
         stored = materialize(union, f"{out}/predictions", partition_by=["model"])
     finally:
+        narrow.unpersist()
         train_f.unpersist()
         test_f.unpersist()
     metrics = M.evaluate(stored, ["model"]).collect()
@@ -148,7 +155,9 @@ def word2vec_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main model: tokens, stop words, Word2Vec document means, [128, 64, 32, 2] perceptron."""
     out = _w2v_paths(spark, source_dir)
     corpus = stored_corpus(spark, source_dir)
-    train = MD.with_label_value(corpus.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = MD.for_iterative_fit(
+        MD.with_label_value(corpus.where(F.col("split") == "train")), MD.ROWS_PER_MLP_PARTITION
+    )
     test = corpus.where(F.col("split") == "test")
     watch = Stopwatch()
     try:
@@ -219,7 +228,7 @@ def _mlp_on_vectors(spark: SparkSession, vectors: DataFrame, out: str, model_nam
         data = MD.with_label_value(
             stored.where(E.has_dim("embedding")).withColumn("features", array_to_vector("embedding"))
         )
-        train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+        train = MD.for_iterative_fit(data.where(F.col("split") == "train"), MD.ROWS_PER_MLP_PARTITION)
         test = data.where(F.col("split") == "test")
         try:
             if train.isEmpty():
