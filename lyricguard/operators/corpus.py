@@ -166,6 +166,27 @@ def row_counts(raw: DataFrame, corpus: DataFrame) -> DataFrame:
     return raw_n.unionByName(splits)
 
 
+def length_profile(corpus: DataFrame, window: int = 512) -> DataFrame:
+    """Word counts of the cleaned lyrics per (split, label).
+
+    n_docs, mean_words, approximate median, 90th and 99th percentile word
+    counts, and the share of documents longer than one ``window``-token model
+    window (those that pretrained models score in several windows).
+    ``percentile_approx`` keeps a bounded sketch per group, so a group holding
+    most of the corpus costs no more memory than a small one.
+    """
+    words = word_count("text")
+    quantiles = F.percentile_approx(words, [0.5, 0.9, 0.99], 10000)
+    return corpus.groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.avg(words).alias("mean_words"),
+        quantiles.getItem(0).cast("bigint").alias("p50_words"),
+        quantiles.getItem(1).cast("bigint").alias("p90_words"),
+        quantiles.getItem(2).cast("bigint").alias("p99_words"),
+        F.avg((words > window).cast("double")).alias("share_over_window"),
+    )
+
+
 def split_label_counts(corpus: DataFrame) -> DataFrame:
     """Documents per (split, label) present in the corpus."""
     return corpus.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n_docs"))

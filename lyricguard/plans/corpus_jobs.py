@@ -168,3 +168,8 @@ def corpus_merge_after_cutoff(spark: SparkSession, source_dir: str) -> DataFrame
     stored = materialize(C.build_corpus(before), f"{out}/stored")
     merged = C.merge_corpus(stored.select(*C.CORPUS_COLUMNS), after)
     return materialize(merged, f"{out}/merged").select("song_id", "text", "label", "split", "changed")
+
+
+def lyric_length_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned lyric lengths per split and label, and the share longer than one 512-token window."""
+    return C.length_profile(stored_corpus(spark, source_dir))

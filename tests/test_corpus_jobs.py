@@ -42,3 +42,18 @@ def test_rerun_replaces_the_raw_zone(spark, sf0001):
     assert landed == spark.read.parquet(f"{sf0001}/songs_raw.parquet").count()
     splits = spark.read.parquet(f"{job_dir(spark, sf0001, 'corpus')}/splits")
     assert splits.count() == splits.select("song_id").distinct().count()
+
+
+def test_lyric_length_profile_matches_brute_force(spark, sf001):
+    from tests.oracle import duckdb_rows
+
+    cols, rows = duckdb_rows(sf001, S.PREPARE_CORPUS_SQL)
+    docs = [dict(zip(cols, r)) for r in rows]
+    got = {(r["split"], r["label"]): r for r in J.lyric_length_profile(spark, sf001).collect()}
+    for key in {(d["split"], d["label"]) for d in docs}:
+        lengths = sorted(len(d["text"].split(" ")) for d in docs if (d["split"], d["label"]) == key)
+        row = got[key]
+        assert row["n_docs"] == len(lengths)
+        assert abs(row["mean_words"] - sum(lengths) / len(lengths)) < 1e-9
+        assert abs(row["share_over_window"] - sum(n > 512 for n in lengths) / len(lengths)) < 1e-12
+        assert lengths[0] <= row["p50_words"] <= row["p90_words"] <= row["p99_words"] <= lengths[-1]
