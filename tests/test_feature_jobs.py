@@ -46,7 +46,7 @@ def test_stop_word_constant_is_the_spark_default(spark):
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain MurmurHash3 x86 32-bit, written out for the test."""
     mask = 0xFFFFFFFF
 
     def rotl(x, r):
