@@ -64,11 +64,21 @@ def idf_value(doc_freq: Column, n_docs: Column, min_doc_freq: int = MIN_DOC_FREQ
     ).otherwise(F.lit(0.0))
 
 
+def _explode_terms(tokens: DataFrame, array: Column, *keep: str, name: str = "term") -> DataFrame:
+    """One row per array element.
+
+    ``explode_outer`` and a null filter, rather than ``explode``: for a plain
+    explode Catalyst infers a ``size(array) > 0`` filter that evaluates the
+    tokenizer a second time.
+    """
+    return tokens.select(*keep, F.explode_outer(array).alias(name)).where(F.col(name).isNotNull())
+
+
 def term_idf(train_tokens: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """(term, doc_freq, idf) over the train documents' filtered words."""
     n_docs = _row_count(train_tokens)
     return (
-        train_tokens.select(F.explode(F.array_distinct("filtered_words")).alias("term"))
+        _explode_terms(train_tokens, F.array_distinct("filtered_words"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("doc_freq"))
         .select("term", "doc_freq", idf_value(F.col("doc_freq"), n_docs, min_doc_freq).alias("idf"))
@@ -78,7 +88,7 @@ def term_idf(train_tokens: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataF
 def term_counts(tokens: DataFrame, key_col: str = "song_id") -> DataFrame:
     """(key, term, tf) for every distinct term of every document."""
     return (
-        tokens.select(key_col, F.explode("filtered_words").alias("term"))
+        _explode_terms(tokens, F.col("filtered_words"), key_col)
         .groupBy(key_col, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -156,7 +166,7 @@ def hashed_tfidf_rows(model: PipelineModel, docs: DataFrame, key_col: str = "son
 def word2vec_vocabulary(train_tokens: DataFrame, min_count: int = W2V_MIN_COUNT) -> DataFrame:
     """(word, n_occurrences) for train tokens seen at least ``min_count`` times."""
     return (
-        train_tokens.select(F.explode("filtered_words").alias("word"))
+        _explode_terms(train_tokens, F.col("filtered_words"), name="word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_occurrences"))
         .where(F.col("n_occurrences") >= min_count)
