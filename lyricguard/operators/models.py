@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +75,28 @@ def with_label_value(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.withColumn(LABEL, F.col(label_col).cast("double"))
 
 
-def tfidf_classifier(name: str):
+INFORMATIVE = "informative_features"
+
+
+def informative_buckets(tfidf_model: PipelineModel) -> list[int]:
+    """Hash buckets with a non-zero train IDF; every other bucket weighs 0 in every document."""
+    idf = tfidf_model.stages[-1].idf.toArray()
+    return [int(i) for i in range(len(idf)) if idf[i] != 0.0]
+
+
+def keep_informative(df: DataFrame, buckets: list[int]) -> DataFrame:
+    """Add ``informative_features``: the TF-IDF vector restricted to ``buckets``.
+
+    Boosted trees consider every feature and never split on one that is
+    constant, so dropping the always-zero buckets leaves the fitted model's
+    decisions unchanged while the trees bin and scan far fewer columns.
+    """
+    return VectorSlicer(inputCol="features", outputCol=INFORMATIVE, indices=buckets).transform(df)
+
+
+def tfidf_classifier(name: str, features_col: str = "features"):
     """One of the five TF-IDF classifiers with its fixed parameters."""
-    common = {"featuresCol": "features", "labelCol": LABEL}
+    common = {"featuresCol": features_col, "labelCol": LABEL}
     if name == "naive_bayes":
         return NaiveBayes(smoothing=1.0, modelType="multinomial", **common)
     if name == "logistic_regression":

@@ -64,12 +64,22 @@ def _tfidf_split(spark: SparkSession, source_dir: str):
     features = FT.fit_tfidf(train)
     train_f = MD.with_label_value(features.transform(train)).select("song_id", "label", MD.LABEL, "features")
     test_f = MD.with_label_value(features.transform(test)).select("song_id", "label", MD.LABEL, "features")
+    buckets = MD.informative_buckets(features)
+    if buckets:
+        train_f, test_f = MD.keep_informative(train_f, buckets), MD.keep_informative(test_f, buckets)
     return train_f, test_f
 
 
+def _classifier(name: str, data: DataFrame):
+    """The named classifier; boosted trees read only the informative buckets when present."""
+    if name == "gbt" and MD.INFORMATIVE in data.columns:
+        return MD.tfidf_classifier(name, MD.INFORMATIVE)
+    return MD.tfidf_classifier(name)
+
+
 def _fit_tfidf_model(name: str, train_f: DataFrame, test_f: DataFrame, out: str):
     watch = Stopwatch()
-    model = MD.tfidf_classifier(name).fit(train_f)
+    model = _classifier(name, train_f).fit(train_f)
     watch.mark("train")
     scored = MD.predict_with_score(model, test_f, margin=name in MD.MARGIN_MODELS)
     stored = _store_predictions(scored, out)
@@ -127,7 +137,7 @@ def tfidf_classifier_comparison(spark: SparkSession, source_dir: str) -> DataFra
     try:
         for name in MD.TFIDF_MODELS:
             started = time.time()
-            model = MD.tfidf_classifier(name).fit(narrow if name in MD.GRADIENT_MODELS else train_f)
+            model = _classifier(name, train_f).fit(narrow if name in MD.GRADIENT_MODELS else train_f)
             train_times[name] = round(time.time() - started, 1)
             preds = MD.predict_with_score(model, test_f, margin=name in MD.MARGIN_MODELS)
             scored.append(preds.select(F.lit(name).alias("model"), *PREDICTION_COLUMNS))

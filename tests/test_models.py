@@ -62,3 +62,19 @@ def test_word2vec_mlp_survives_save_and_load(spark, tmp_path):
     joined = before.join(after.withColumnsRenamed({"prediction": "p2", "score": "s2"}), "song_id")
     assert joined.count() == test.count()
     assert joined.where((F.col("prediction") != F.col("p2")) | (F.abs(F.col("score") - F.col("s2")) > 1e-12)).count() == 0
+
+
+def test_boosted_trees_on_informative_buckets_decide_alike(spark):
+    corpus = _corpus(spark, n=200)
+    train, test = corpus.where("split = 'train'"), corpus.where("split = 'test'")
+    features = FT.fit_tfidf(train)
+    buckets = MD.informative_buckets(features)
+    assert 0 < len(buckets) < FT.NUM_HASH_BUCKETS
+    train_f = MD.keep_informative(MD.with_label_value(features.transform(train)), buckets)
+    test_f = MD.keep_informative(MD.with_label_value(features.transform(test)), buckets)
+    full = MD.predict_with_score(MD.tfidf_classifier("gbt").fit(train_f), test_f).select("song_id", "prediction", "score")
+    narrow = MD.predict_with_score(MD.tfidf_classifier("gbt", MD.INFORMATIVE).fit(train_f), test_f)
+    narrow = narrow.select("song_id", F.col("prediction").alias("p2"), F.col("score").alias("s2"))
+    joined = full.join(narrow, "song_id")
+    assert joined.count() == test.count()
+    assert joined.where((F.col("prediction") != F.col("p2")) | (F.abs(F.col("score") - F.col("s2")) > 1e-9)).count() == 0
