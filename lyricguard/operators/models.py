@@ -50,6 +50,7 @@ SAMPLED_HIDDEN = [64]
 ROWS_PER_FIT_PARTITION = 50_000
 ROWS_PER_MLP_PARTITION = 2_500
 GRADIENT_MODELS = ("naive_bayes", "logistic_regression", "linear_svm")
+TREE_MODELS = ("random_forest", "gbt")
 
 
 def for_iterative_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:

@@ -71,8 +71,14 @@ def _tfidf_split(spark: SparkSession, source_dir: str):
 
 
 def _classifier(name: str, data: DataFrame):
-    """The named classifier; boosted trees read only the informative buckets when present."""
-    if name == "gbt" and MD.INFORMATIVE in data.columns:
+    """The named classifier; tree models read only the informative buckets when present.
+
+    Boosted trees decide exactly as on all buckets, only faster.  The forest
+    samples a square root of the columns at each node; restricted to
+    informative buckets its samples no longer consist mostly of columns that
+    are zero everywhere.
+    """
+    if name in MD.TREE_MODELS and MD.INFORMATIVE in data.columns:
         return MD.tfidf_classifier(name, MD.INFORMATIVE)
     return MD.tfidf_classifier(name)
 
