@@ -46,18 +46,19 @@ def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def results_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-class reports of each model's best run, flagged with the overall best stored model.
 
-    Runs are evaluated from their stored predictions; each model's run with
-    the highest weighted F1 (ties: lowest run_id) is chosen, and its five
-    report rows are returned with ``is_best_model`` set for the model of the
-    best stored record.
+    Runs are evaluated from their stored predictions in one confusion-count
+    aggregate; each model's run with the highest weighted F1 (ties: lowest
+    run_id) is chosen, and its five report rows are returned with
+    ``is_best_model`` set for the model of the best stored record.  The
+    ranking window holds one row per run.
     """
     best = MF.best_record(MF.metric_records(_files(spark, source_dir))).select(F.col("model").alias("best_model"))
     preds = run_predictions(spark, source_dir)
-    per_run = M.evaluate(preds, ["run_id", "model"], digits=None)
+    counts = M.confusion_counts(preds, ["run_id", "model"])
+    per_run = M.weighted_metrics(counts, ["run_id", "model"])
     rank = Window.partitionBy("model").orderBy(F.col("f1_weighted").desc_nulls_last(), "run_id")
     chosen = per_run.withColumn("rank", F.row_number().over(rank)).where("rank = 1").select("run_id", "model")
-    counts = M.confusion_counts(preds.join(chosen, on=["run_id", "model"], how="left_semi"), ["run_id", "model"])
-    report = M.classification_report(counts, ["run_id", "model"])
+    report = M.classification_report(counts.join(chosen, on=["run_id", "model"], how="left_semi"), ["run_id", "model"])
     return report.join(best, F.col("model") == F.col("best_model"), "left").select(
         "model",
         "run_id",
