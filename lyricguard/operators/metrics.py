@@ -137,8 +137,12 @@ def auc_exact(
     """
     scored = _scored(df, group_cols, label_col, score_col)
     per_score = scored.groupBy(*group_cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    parts = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = per_score.repartitionByRange(parts, *group_cols, "score").withColumn("chunk", F.spark_partition_id())
+    if num_ranges:
+        ranged = per_score.repartitionByRange(num_ranges, *group_cols, "score")
+    else:
+        # No fixed count: adaptive execution may merge adjacent ranges, which keeps chunk ids in order.
+        ranged = per_score.repartitionByRange(*group_cols, "score")
+    ranged = ranged.withColumn("chunk", F.spark_partition_id())
     in_chunk = Window.partitionBy("chunk", *group_cols).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("neg_below", F.coalesce(F.sum("neg").over(in_chunk), F.lit(0)))
     chunks = local.groupBy("chunk", *group_cols).agg(
