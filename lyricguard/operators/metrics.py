@@ -172,13 +172,17 @@ def auc_binned(
     label_col: str = "label",
     score_col: str = "score",
     bins: int = DEFAULT_AUC_BINS,
+    max_error: float = 0.01,
 ) -> DataFrame:
-    """Approximate ROC AUC per group from a histogram of ``bins`` equal-width score bins on [0, 1].
+    """ROC AUC per group from a histogram of ``bins`` equal-width score bins on [0, 1], within ``max_error``.
 
     Scores outside [0, 1] fall in the edge bins.  Pairs in the same bin count
     half, so the error is at most half the share of positive-negative pairs
-    that share a bin.  Each group's window sees at most ``bins`` rows,
-    whatever the number of predictions.
+    that share a bin; that bound comes out of the same histogram.  Groups
+    whose bound exceeds ``max_error`` (scores crowded into few bins) are
+    computed exactly instead, so every value is within ``max_error``.  Each
+    group's window sees at most ``bins`` rows, and when no group needs the
+    exact path adaptive execution skips it as an empty join.
     """
     scored = _scored(df, group_cols, label_col, score_col)
     b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1))
@@ -187,15 +191,26 @@ def auc_binned(
     hist = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
     totals = hist.groupBy(*group_cols).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("num"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("shared"),
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return totals.select(
+    pairs = F.col("P").cast("double") * F.col("N")
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    approx = totals.select(
         *group_cols,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("num") / (F.col("P").cast("double") * F.col("N"))).alias(
-            "auc_roc"
-        ),
+        F.when(both, F.col("num") / pairs).alias("auc_roc"),
+        F.when(both, F.col("shared") / pairs / 2.0).alias("bound"),
     )
+    close = F.col("bound").isNull() | (F.col("bound") <= max_error)
+    if not group_cols:
+        row = approx.first()
+        if row is None or row["bound"] is None or row["bound"] <= max_error:
+            return approx.select("auc_roc")
+        return auc_exact(df, (), label_col, score_col).select("auc_roc")
+    crowded = approx.where(~close).select(*group_cols)
+    exact = auc_exact(df.join(crowded, on=list(group_cols), how="left_semi"), group_cols, label_col, score_col)
+    return approx.where(close).select(*group_cols, "auc_roc").unionByName(exact.select(*group_cols, "auc_roc"))
 
 
 def evaluate(

@@ -96,3 +96,16 @@ def test_classification_report_rows(spark):
     assert rows["accuracy"]["precision"] is None and rows["accuracy"]["f1"] == 0.625
     assert rows["Explicit"]["support"] == 3 and rows["Clean"]["support"] == 5
     assert rows["weighted avg"]["recall"] == pytest.approx(0.625)
+
+
+def test_binned_auc_falls_back_to_exact_for_crowded_scores(spark):
+    rng = random.Random(5)
+    rows = [(1, rng.randint(0, 1), 0.0, 0.5 + rng.random() * 1e-6) for _ in range(400)]
+    rows += [(2, rng.randint(0, 1), 0.0, rng.random()) for _ in range(400)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = {r["g"]: r["auc_roc"] for r in M.auc_exact(df, ["g"]).collect()}
+    binned = {r["g"]: r["auc_roc"] for r in M.auc_binned(df, ["g"]).collect()}
+    assert abs(binned[1] - exact[1]) < 1e-12
+    assert abs(binned[2] - exact[2]) <= 0.01
+    overall = M.auc_binned(df.where("g = 1")).collect()[0]["auc_roc"]
+    assert abs(overall - exact[1]) < 1e-12
