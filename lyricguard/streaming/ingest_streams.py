@@ -100,7 +100,8 @@ def run_corpus_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
     """Maintain the corpus and the quarantine from song rows landing in ``landing_dir``.
 
     Two queries share the source: the survivor state per cleaned text, and
-    the stateless quarantine of rows failing a row-level check.
+    the stateless quarantine of rows failing a row-level check (which also
+    logs the ids of rows that passed, so duplicates can be named later).
     """
     raw = parquet_stream(spark, landing_dir, RAW_SONG_SCHEMA, files_per_trigger)
     labelled = (
@@ -122,17 +123,22 @@ def run_corpus_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
         survivors.writeStream.outputMode("update").foreachBatch(write_changes), f"{checkpoint_dir}/corpus"
     )
 
-    rejected = raw.select(
+    checked = raw.select(
         "*",
         reject_reason(
             F.col("text"), F.col("Explicit"), normalize_label("Explicit"), clean_text("text")
         ).alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/quarantine", batch_id)
+        batch = batch.persist()
+        try:
+            write_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+            write_batch(batch.where(F.col("reason").isNull()).select("song_id"), f"{out_dir}/candidates", batch_id)
+        finally:
+            batch.unpersist()
 
-    quarantine_query = run_available(rejected.writeStream.foreachBatch(write_rejects), f"{checkpoint_dir}/quarantine")
+    quarantine_query = run_available(checked.writeStream.foreachBatch(write_rejects), f"{checkpoint_dir}/quarantine")
     return [corpus_query, quarantine_query]
 
 
@@ -151,6 +157,24 @@ def streamed_corpus(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def streamed_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(song_id, reason) for every song the streamed corpus does not keep.
+
+    Row-level reasons come from the quarantine; a song that passed them but
+    is not the survivor of its text is a ``duplicate``.  That can only be
+    known for the rows processed so far, so it is derived when read.
+    """
+    quarantine = read_batches(spark, f"{out_dir}/quarantine", T.StructType([*RAW_SONG_SCHEMA.fields, T.StructField("reason", T.StringType())]))
+    candidates = read_batches(spark, f"{out_dir}/candidates", T.StructType([T.StructField("song_id", T.LongType())]))
+    kept = streamed_corpus(spark, out_dir).select("song_id")
+    duplicates = (
+        candidates.select("song_id")
+        .join(kept, on="song_id", how="left_anti")
+        .select("song_id", F.lit("duplicate").alias("reason"))
+    )
+    return quarantine.select("song_id", "reason").unionByName(duplicates).distinct()
+
+
 # --- daily submissions -------------------------------------------------------
 
 

@@ -63,3 +63,5 @@ def test_corpus_stream_replaces_a_survivor_when_a_lower_id_lands_later(spark, tm
     assert [(r["song_id"], r["text"], r["label"]) for r in corpus] == [(5, "one two three four five", 0)]
     quarantine = spark.read.parquet(f"{out}/quarantine").select("song_id", "reason").distinct().collect()
     assert [(r["song_id"], r["reason"]) for r in quarantine] == [(11, "too_short")]
+    rejects = sorted((r["song_id"], r["reason"]) for r in IS.streamed_rejects(spark, out).collect())
+    assert rejects == [(10, "duplicate"), (11, "too_short")]
