@@ -268,6 +268,11 @@ def embedding_mlp_training(spark: SparkSession, source_dir: str, encoder: str =
     return _mlp_on_vectors(spark, sentence_vectors_for_training(spark, source_dir, encoder), out, f"{encoder}_mlp")
 
 
+def sentence_bert_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The embedding perceptron on ``sentence_bert`` vectors, to compare the two sentence encoders."""
+    return embedding_mlp_training(spark, source_dir, E.SENTENCE_BERT)
+
+
 def pooled_token_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Perceptron on mean-pooled token-encoder vectors."""
     out = job_dir(spark, source_dir, "pooled_token_mlp")
