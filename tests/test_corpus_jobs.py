@@ -57,3 +57,22 @@ def test_lyric_length_profile_matches_brute_force(spark, sf001):
         assert abs(row["mean_words"] - sum(lengths) / len(lengths)) < 1e-9
         assert abs(row["share_over_window"] - sum(n > 512 for n in lengths) / len(lengths)) < 1e-12
         assert lengths[0] <= row["p50_words"] <= row["p90_words"] <= row["p99_words"] <= lengths[-1]
+
+
+def test_merge_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lyricguard.operators.corpus import CORPUS_COLUMNS, build_corpus, merge_corpus
+
+    raw = spark.read.parquet(f"{sf001}/songs_raw.parquet").select("song_id", "text", "Explicit", "landed_at")
+    cutoff = F.lit("2026-04-01 00:00:00").cast("timestamp")
+    before = raw.where(F.col("landed_at") < cutoff).drop("landed_at")
+    after = raw.where(F.col("landed_at") >= cutoff).drop("landed_at")
+    old = build_corpus(before)
+    merged = merge_corpus(old, after).cache()
+    unchanged = {tuple(r) for r in merged.where(~F.col("changed")).select(*CORPUS_COLUMNS).collect()}
+    assert unchanged <= {tuple(r) for r in old.select(*CORPUS_COLUMNS).collect()}
+    again = merge_corpus(merged.select(*CORPUS_COLUMNS), after)
+    assert again.where("changed").count() == 0
+    assert {tuple(r) for r in again.select(*CORPUS_COLUMNS).collect()} == {tuple(r) for r in merged.select(*CORPUS_COLUMNS).collect()}
+    assert {tuple(r) for r in merged.select(*CORPUS_COLUMNS).collect()} == {tuple(r) for r in build_corpus(raw.drop("landed_at")).collect()}
