@@ -65,3 +65,27 @@ def test_corpus_stream_replaces_a_survivor_when_a_lower_id_lands_later(spark, tm
     assert [(r["song_id"], r["reason"]) for r in quarantine] == [(11, "too_short")]
     rejects = sorted((r["song_id"], r["reason"]) for r in IS.streamed_rejects(spark, out).collect())
     assert rejects == [(10, "duplicate"), (11, "too_short")]
+
+
+def _submission(song_id, explicit, submitted, landed):
+    return (song_id, None, "t", "some text", explicit, None, None, None, None, None, None, submitted, landed, "f")
+
+
+def test_daily_submissions_set_late_rows_aside(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    day = dt.datetime(2026, 3, 1, 23, 30)
+    rows = [
+        _submission(1, "Yes", day, day + dt.timedelta(hours=1)),
+        _submission(1, "Yes", day, day + dt.timedelta(hours=1)),
+        _submission(2, "no", day, day + dt.timedelta(days=8)),
+        _submission(3, " E ", day + dt.timedelta(hours=1), day + dt.timedelta(days=1)),
+        _submission(4, "yes", None, day),
+    ]
+    _land(spark, rows[:2], IS.RAW_SONG_SCHEMA, landing)
+    IS.run_daily_submissions(spark, landing, out, ckpt)
+    _land(spark, rows[2:], IS.RAW_SONG_SCHEMA, landing)
+    IS.run_daily_submissions(spark, landing, out, ckpt)
+    got = {r["day"]: (r["n_on_time"], r["n_explicit"], r["n_late"]) for r in IS.daily_submissions(spark, out).collect()}
+    assert got == {dt.date(2026, 3, 1): (1, 1, 1), dt.date(2026, 3, 2): (1, 1, 0)}
+    late = [r["song_id"] for r in spark.read.parquet(f"{out}/late").collect()]
+    assert late == [2]
