@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,9 +240,7 @@ def _mlp_on_vectors(spark: SparkSession, vectors: DataFrame, out: str, model_nam
     watch = Stopwatch()
     with staged_table(vectors, out) as stored:
         watch.mark("embed")
-        data = MD.with_label_value(
-            stored.where(E.has_dim("embedding")).withColumn("features", array_to_vector("embedding"))
-        )
+        data = MD.with_label_value(E.filter_embedding_dim(stored).select("*", E.to_feature_vector("embedding")))
         train = MD.for_iterative_fit(data.where(F.col("split") == "train"), MD.ROWS_PER_MLP_PARTITION)
         test = data.where(F.col("split") == "test")
         try:
@@ -290,9 +287,7 @@ def sampled_classifier_outputs(spark: SparkSession, source_dir: str, encoder: st
     out = job_dir(spark, source_dir, "sampled_classifier")
     watch = Stopwatch()
     vectors = materialize(sentence_vectors_for_training(spark, source_dir, encoder), f"{out}/vectors")
-    data = vectors.withColumn("features", array_to_vector("embedding")).withColumn(
-        "label_str", F.col("label").cast("string")
-    )
+    data = vectors.select("*", E.to_feature_vector("embedding")).withColumn("label_str", F.col("label").cast("string"))
     sample = S.stratified_sample(data.where(F.col("split") == "train"), S.SAMPLED_CLASSIFIER_FRACTION)
     test = data.where(F.col("split") == "test")
     classes = sorted(r["label_str"] for r in sample.select("label_str").distinct().collect())

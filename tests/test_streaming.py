@@ -89,3 +89,25 @@ def test_daily_submissions_set_late_rows_aside(spark, tmp_path):
     assert got == {dt.date(2026, 3, 1): (1, 1, 1), dt.date(2026, 3, 2): (1, 1, 0)}
     late = [r["song_id"] for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [2]
+
+
+def test_csv_stream_parses_each_new_file_once(spark, tmp_path):
+    import os
+
+    from lyricguard.functions.python_side import ship_package
+
+    ship_package(spark)
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    os.makedirs(f"{landing}/in/p0")
+    # Made-up lyric files for the test.
+    with open(f"{landing}/in/p0/a.csv", "w", newline="") as fh:
+        fh.write('text,Explicit,song\r\n"la, la\nla",Yes,A\r\nshort\r\n')
+    IS.run_csv_ingest(spark, landing, out, ckpt)
+    with open(f"{landing}/in/p0/b.csv", "w", newline="") as fh:
+        fh.write("﻿SONG,EXPLICIT,TEXT\nB,no,NA\n")
+    IS.run_csv_ingest(spark, landing, out, ckpt)
+    IS.run_csv_ingest(spark, landing, out, ckpt)
+    records = sorted((r["file_name"], r["record_no"], r["title"], r["text"], r["explicit"]) for r in IS.ingested_records(spark, out).collect())
+    assert records == [("in/p0/a.csv", 1, "A", "la, la\nla", "Yes"), ("in/p0/b.csv", 1, "B", None, "no")]
+    audit = {r["file_name"]: (r["n_records"], r["n_kept"], r["n_short"]) for r in IS.ingest_audit(spark, out).collect()}
+    assert audit == {"in/p0/a.csv": (2, 1, 1), "in/p0/b.csv": (1, 1, 0)}

@@ -95,3 +95,10 @@ def test_row_counts_and_token_rows(spark):
     assert counts["raw"] == 3 and counts.get("train", 0) + counts.get("test", 0) == 2
     toks = token_rows(build_corpus(raw)).collect()
     assert [(r["pos"], r["token"]) for r in toks if r["song_id"] == 1] == list(enumerate("one two three four five".split()))
+
+
+def test_filter_min_words(spark):
+    from lyricguard.operators.corpus import filter_min_words
+
+    df = spark.createDataFrame([("a b c d e",), ("a b c d",), ("",)], "text string")
+    assert [r[0] for r in filter_min_words(df).collect()] == ["a b c d e"]
