@@ -86,7 +86,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     total = usable.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
     parts = {"candidates": -(-total.n // CANDIDATES) or 1, "queries": -(-total.asking // QUERIES) or 1}
     own = {side: F.pmod(F.xxhash64("vec_id", F.lit(side)), F.lit(n)) for side, n in parts.items()}
-    every = {side: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).cast("long") for side, n in parts.items()}
+    every = {side: F.explode(F.sequence(*(F.lit(i).cast("long") for i in (0, n - 1)))) for side, n in parts.items()}
     columns = ["vec_id", "vector", "size"]
     candidates = usable.select(*columns, F.lit(False).alias("asks"), own["candidates"].alias("c"), every["queries"].alias("q"))
     queries = usable.where("asks").select(
