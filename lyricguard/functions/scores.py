@@ -25,9 +25,13 @@ def finite_or_null(value: Column) -> Column:
     )
 
 
+#: A decimal number; casts also read forms such as ``0.5f`` and ``0x1p3``.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_score(text: Column) -> Column:
-    """A metadata score text as a double; non-numeric, empty, NaN or infinite text gives null."""
-    return finite_or_null(text.try_cast("double"))
+    """A metadata score text as a double; text that is no finite decimal number gives null."""
+    return finite_or_null(F.when(text.rlike(DECIMAL), text.try_cast("double")))
 
 
 def metadata_score(annotation: Column, key: str) -> Column:

@@ -40,6 +40,11 @@ def filter_embedding_dim(df: DataFrame, col: str = "embedding", dim: int = EMBED
     return df.where(has_dim(col, dim))
 
 
+def is_finite(col: str = "embedding") -> Column:
+    """Whether every element of a vector is a finite number."""
+    return F.forall(col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+
+
 def sentence_vector(annotations: Column | str = "annotations") -> Column:
     """The first annotation's embedding."""
     return first_annotation(annotations).getField("embeddings")

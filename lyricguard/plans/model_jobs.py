@@ -210,11 +210,11 @@ def _encoder_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
 def sentence_vectors_for_training(spark: SparkSession, source_dir: str, encoder: str) -> DataFrame:
     """(song_id, split, label, embedding) for corpus songs with a valid vector of ``encoder``.
 
-    Invalid vectors are dropped first; each song then keeps its latest
+    Vectors of a wrong length or with a non-finite element are dropped first; each song then keeps its latest
     valid vector.
     """
     valid = E.sentence_embeddings(_encoder_outputs(spark, source_dir), (encoder,))
-    latest = E.latest_vectors(valid, "embedding")
+    latest = E.latest_vectors(valid.where(E.is_finite()), "embedding")
     corpus = stored_corpus(spark, source_dir).select("song_id", "split", "label")
     return corpus.join(latest, on="song_id", how="inner")
 
@@ -229,6 +229,7 @@ def pooled_vectors_for_training(spark: SparkSession, source_dir: str) -> DataFra
         _encoder_outputs(spark, source_dir)
         .where(F.col("encoder") == E.TOKEN_BERT)
         .select("song_id", "encoded_at", E.mean_pool("annotations").alias("embedding"))
+        .where(F.col("embedding").isNull() | E.is_finite())
     )
     latest = E.latest_vectors(pooled, "embedding").where(E.has_dim("embedding"))
     corpus = stored_corpus(spark, source_dir).select("song_id", "split", "label")

@@ -38,7 +38,10 @@ def normalized_body(body: Column) -> Column:
 
 def metric_records(files: DataFrame) -> DataFrame:
     """One row per record of each readable (path, body) file; RECORD_COLUMNS."""
-    parsed = files.select("path", F.from_json(normalized_body(F.col("body")), RECORD_SCHEMA).alias("records"))
+    body = normalized_body(F.col("body"))
+    # A body is one JSON value: as the only element of an array it leaves nothing over.
+    inside = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    parsed = files.where(F.size(inside) == 1).select("path", F.from_json(body, RECORD_SCHEMA).alias("records"))
     return (
         parsed.select("path", F.posexplode("records").alias("record_no", "r"))
         .where(F.col("r").isNotNull())

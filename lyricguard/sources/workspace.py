@@ -9,6 +9,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -69,7 +70,9 @@ def _slug(text: str) -> str:
 def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     """Folder of one job run over the tables in ``source_dir``.
 
-    Keeping the source folder's name in the path stops runs over different
-    inputs from replacing each other's outputs.
+    The source folder's name and a digest of its full path are part of the
+    path, so runs over different inputs never share outputs or models.
     """
-    return f"{workspace_root(spark)}/{_slug(os.path.basename(source_dir.rstrip('/')))}/{_slug(job)}"
+    source = source_dir.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{workspace_root(spark)}/{_slug(os.path.basename(source))}-{digest}/{_slug(job)}"

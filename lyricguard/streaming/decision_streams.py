@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lyricguard.operators import decisions as D
 from lyricguard.streaming.common import parquet_stream, read_batches, run_available, write_batch
 
-DEDUP_WATERMARK = "1 day"
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -44,11 +43,8 @@ OUTPUT_SCHEMA = T.StructType(
 def decided_stream(spark: SparkSession, landing_dir: str, threshold: float = D.DEFAULT_THRESHOLD,
                    files_per_trigger: int = 1) -> DataFrame:
     outputs = parquet_stream(spark, landing_dir, OUTPUT_SCHEMA, files_per_trigger)
-    distinct = (
-        outputs.where(F.col("model").isin(*D.MODELS))
-        .withWatermark("scored_at", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["model", "song_id", "scored_at"])
-    )
+    # Without a watermark, so an output that arrives days late still counts.
+    distinct = outputs.where(F.col("model").isin(*D.MODELS)).dropDuplicates(["model", "song_id", "scored_at"])
     return D.apply_rules(distinct, threshold)
 
 

@@ -28,7 +28,6 @@ from lyricguard.sources.csv_bodies import AUDIT_SCHEMA, RECORD_SCHEMA, audit_csv
 from lyricguard.streaming.common import parquet_stream, read_batches, relative_path, run_available, write_batch
 
 LATE_AFTER = "7 days"
-DEDUP_WATERMARK = "1 day"
 
 RAW_SONG_SCHEMA = T.StructType(
     [
@@ -187,14 +186,13 @@ def run_daily_submissions(spark: SparkSession, landing_dir: str, out_dir: str, c
                           files_per_trigger: int = 1) -> StreamingQuery:
     """Count distinct submissions per event day; rows landing over seven days late go to a side table.
 
-    Copies of a landing row share ``landed_at``, so deduplicating within a
-    one-day watermark on ``landed_at`` keeps the dedup state bounded.
+    Copies are recognised by ``song_id`` however far apart they land, so the
+    state holds one key per song; large streams keep it in RocksDB.
     """
     raw = parquet_stream(spark, landing_dir, RAW_SONG_SCHEMA, files_per_trigger)
     rows = (
         raw.where(F.col("submitted_at").isNotNull())
-        .withWatermark("landed_at", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["song_id"])
+        .dropDuplicates(["song_id"])
         .select(
             "*",
             utc_day("submitted_at").alias("day"),

@@ -35,6 +35,15 @@ def test_decision_stream_survives_restarts_and_retried_batches(spark, tmp_path):
     assert by_id[1]["prediction"] == 1.0 and by_id[3]["prediction"] == 1.0 and by_id[2]["prediction"] == 0.0
 
 
+def test_outputs_that_arrive_days_late_are_decided(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    for song, days in ((1, 0), (2, -3), (3, 1), (2, -3)):
+        row = (song, 1, "zero_shot", 0, T1 + dt.timedelta(days=days), _ann("explicit", {"explicit": "0.9"}))
+        _land(spark, [row], DS.OUTPUT_SCHEMA, landing)
+        DS.run_decisions(spark, landing, out, ckpt)
+    assert sorted(r["song_id"] for r in DS.streamed_decisions(spark, out).collect()) == [1, 2, 3]
+
+
 def test_running_counts_resume_from_the_checkpoint(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
     wave = [(i, i % 2, "zero_shot", 0, T1 + dt.timedelta(minutes=i), _ann("explicit" if i % 2 else "clean", {})) for i in range(6)]

@@ -9,7 +9,7 @@ def test_job_dirs_follow_the_configured_workspace(spark):
     assert workspace_root(spark) == root.rstrip("/")
     a = job_dir(spark, "/data/lyrics/sf1/", "corpus")
     b = job_dir(spark, "/data/other/sf2", "corpus")
-    assert a == f"{root.rstrip('/')}/sf1/corpus" and b.endswith("/sf2/corpus") and a != b
+    assert a.startswith(f"{root.rstrip('/')}/sf1-") and a.endswith("/corpus") and "/sf2-" in b
 
 
 def test_checkpoint_dir_is_registered(spark):
