@@ -6,6 +6,9 @@ have to meet.  Hashes of the surroundings settle most of them: where an earlier
 document has the same ones, all strings around the anchor are repeated.  The
 first of each kind of surroundings are sent as text to the shard of their anchor,
 and a suffix array of the shard shows which of their strings are shared.
+
+Equal hashes are confirmed by the bytes: surroundings that only share their
+hashes go to the shard of their anchor as well.
 """
 
 from __future__ import annotations
@@ -28,6 +31,11 @@ SHARD_BYTES = 4 << 20
 #: Anchors are hashed to so many buckets for each shuffle partition.
 BUCKETS_PER_PARTITION = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: What is known of an anchor in a document: the first with its surroundings, repeated, or to be searched.
+FIRST, COVERED, OPEN = 0, 1, 2
+#: Surroundings that a task remembers to have sent.
+REMEMBERED_PARTS = 1 << 16
+PARTS = "anchor long, key long, open boolean, doc_id long, text_key long, begin long, part binary"
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -69,12 +77,6 @@ def surroundings(at: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np
     return np.maximum(at - (length - ANCHOR), 0), np.minimum(at + length, size)
 
 
-def _anchor_keys(hashes: np.ndarray, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each anchor; half of its hash and half of that of its surroundings as one number."""
-    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-    return bucket.astype(np.int64), (hashes << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
-
-
 def repeated_strings(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     """Starts in ``text`` whose ``length`` bytes also start where ``owner`` is smaller.
 
@@ -121,26 +123,30 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per bucket and batch: the documents, how many anchors each has, and the anchors."""
+        """A row per bucket and batch: the documents, how many anchors each has, the anchors and their surroundings."""
         for batch in batches:
             found = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 _, hashes, keys = anchors(np.frombuffer(text.as_py(), np.uint8), length)
-                found.append((np.full(len(hashes), doc), *_anchor_keys(hashes, keys, buckets)))
-            doc, bucket, key = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+                found.append((np.full(len(hashes), doc), hashes, keys))
+            if not found:
+                continue
+            doc, anchor, key = map(np.concatenate, zip(*found))
+            bucket = ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            doc, bucket, key = doc[order], bucket[order], key[order]
+            doc, bucket, anchor, key = doc[order], bucket[order], anchor[order], key[order]
             starts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-            parts = [[], [], [], []]
+            parts = [[], [], [], [], []]
             for begin, end in zip(starts[:-1], starts[1:]):
                 own = doc[begin:end]
                 new = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
                 counts = np.diff(np.append(new, len(own))).astype(np.int32)
-                values = int(bucket[begin]), own[new].tobytes(), counts.tobytes(), key[begin:end].tobytes()
-                for part, value in zip(parts, values):
+                arrays = own[new], counts, anchor[begin:end], key[begin:end]
+                for part, value in zip(parts, (int(bucket[begin]), *(array.tobytes() for array in arrays))):
                     part.append(value)
             if parts[0]:
-                yield pa.record_batch([pa.array(part) for part in parts], names=["bucket", "docs", "counts", "anchors"])
+                names = ["bucket", "docs", "counts", "anchors", "keys"]
+                yield pa.record_batch([pa.array(part) for part in parts], names=names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors that lie in several documents.  Open ones are the first with their surroundings."""
@@ -151,53 +157,65 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         for bucket in list(held):
             parts = held.pop(bucket)
             doc = np.concatenate(
-                [np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n, _ in parts]
+                [np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n, *_ in parts]
             )
-            key = np.concatenate([np.frombuffer(k, np.uint64) for _, _, k in parts])
-            order = np.lexsort((doc, key))
-            doc, key = doc[order], key[order]
-            new = np.concatenate([[True], key[1:] != key[:-1]])
-            first = doc[new][np.cumsum(new) - 1]
-            anchor = key >> np.uint64(32)
-            begin = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            anchor, key = (np.concatenate([np.frombuffer(part[i], np.uint64) for part in parts]) for i in (2, 3))
+            order = np.lexsort((doc, key, anchor))
+            doc, anchor, key = doc[order], anchor[order], key[order]
+            other = anchor[1:] != anchor[:-1]
+            new = np.concatenate([[True], other | (key[1:] != key[:-1])])
+            kind = np.cumsum(new) - 1
+            first, last = doc[new][kind], doc[np.append(new[1:], True)][kind]
+            begin = np.flatnonzero(np.concatenate([[True], other]))
             sizes = np.diff(np.append(begin, len(doc)))
             several = np.repeat(np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin), sizes)
             kinds = np.repeat(np.add.reduceat(new.astype(np.int64), begin), sizes)
             covered, open_ = doc > first, (doc == first) & several & (kinds > 1)
-            at = np.flatnonzero(covered | open_)
+            at = np.flatnonzero((first != last) | open_)
             # Once per document is enough.
-            at = at[np.concatenate([[True], (key[at][1:] != key[at][:-1]) | (doc[at][1:] != doc[at][:-1])])[: len(at)]]
-            columns = [doc[at], np.full(len(at), bucket), key[at].view(np.int64), open_[at]]
-            yield pa.record_batch([pa.array(column) for column in columns], names=["doc_id", "bucket", "key", "open"])
-
-    packed = map_batches(rows, find_anchors, "bucket long, docs binary, counts binary, anchors binary")
-    marks = map_batches(packed.repartition("bucket"), compare, "doc_id long, bucket long, key long, open boolean")
-    marks = stored(
-        marks.groupBy("doc_id").agg(
-            F.collect_list(F.when(~F.col("open"), F.struct("bucket", "key"))).alias("covered"),
-            F.collect_list(F.when(F.col("open"), F.struct("bucket", "key"))).alias("open"),
-        ),
-        "anchor-marks",
-    )
+            at = at[np.concatenate([[True], (kind[at][1:] != kind[at][:-1]) | (doc[at][1:] != doc[at][:-1])])[: len(at)]]
+            state = np.where(covered, COVERED, np.where(open_, OPEN, FIRST))[at].astype(np.int32)
+            columns = [doc[at], anchor[at].view(np.int64), key[at].view(np.int64), state]
+            yield pa.record_batch([pa.array(column) for column in columns], names=["doc_id", "anchor", "key", "state"])
 
-    def matching(text: np.ndarray, marked: list[dict]) -> tuple[np.ndarray, ...]:
-        """Begins and ends of the surroundings of marked anchors, with their bucket and key."""
+    def per_document(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "key", "state")).alias("marks"))
+
+    packed = map_batches(rows, find_anchors, "bucket long, docs binary, counts binary, anchors binary, keys binary")
+    marks = map_batches(packed.repartition("bucket"), compare, "doc_id long, anchor long, key long, state int")
+    marks = stored(per_document(marks), "anchor-marks")
+
+    def matching(text: np.ndarray, marked: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        """Begins and ends of the surroundings of marked anchors, with their anchor, key and state."""
         at, hashes, keys = anchors(text, length)
-        bucket, key = _anchor_keys(hashes, keys, buckets)
-        wanted = {(mark["bucket"], mark["key"]) for mark in marked}
-        own = np.array([pair in wanted for pair in zip(bucket.tolist(), key.view(np.int64).tolist())], bool)
-        return *surroundings(at[own], len(text), length), bucket[own], key[own]
+        anchor, key = hashes.view(np.int64), keys.view(np.int64)
+        known = [marked.values.field(i).to_numpy() for i in range(3)]
+        own = np.flatnonzero(np.isin(key, known[1]))
+        states = dict(zip(zip(known[0].tolist(), known[1].tolist()), known[2].tolist()))
+        state = np.array([states.get(pair, -1) for pair in zip(anchor[own].tolist(), key[own].tolist())], np.int64)
+        own, state = own[state >= 0], state[state >= 0]
+        return *surroundings(at[own], len(text), length), anchor[own], key[own], state
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Surroundings of marked anchors; those that are not open only once per task."""
+        sent: set[tuple] = set()
         for batch in batches:
             found = []
             for doc, raw, marked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 raw = raw.as_py()
                 text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
-                for begin, end, bucket, key in zip(*matching(np.frombuffer(raw, np.uint8), marked.as_py())):
-                    found.append((int(bucket), int(key >> np.uint64(32)), doc, text_key, int(begin), raw[begin:end]))
+                marked_at = (column.tolist() for column in matching(np.frombuffer(raw, np.uint8), marked))
+                for begin, end, anchor, key, state in zip(*marked_at):
+                    part = raw[begin:end]
+                    if state != OPEN:
+                        if (key, part) in sent:
+                            continue
+                        if len(sent) >= REMEMBERED_PARTS:
+                            sent.clear()
+                        sent.add((key, part))
+                    found.append((anchor, key, state == OPEN, doc, text_key, begin, part))
             if found:
-                names = ["bucket", "anchor", "doc_id", "text_key", "begin", "part"]
+                names = [field.split()[0] for field in PARTS.split(", ")]
                 yield pa.record_batch([pa.array(column) for column in zip(*found)], names=names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,12 +223,12 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         shard, size, anchor = [], 0, None
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size >= SHARD_BYTES and row[:2] != anchor:
+                if size >= SHARD_BYTES and row[0] != anchor:
                     yield shared(shard)
                     shard, size = [], 0
-                anchor = row[:2]
-                shard.append(row[2:])
-                size += len(row[5]) + 1
+                anchor = row[0]
+                shard.append(row[1:])
+                size += len(row[4]) + 1
         if shard:
             yield shared(shard)
 
@@ -228,13 +246,17 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         return pa.record_batch([pa.array(column) for column in columns], names=["doc_id", "text_key", "begin"])
 
     by_id = rows.repartition("doc_id")
-    opened = by_id.join(marks.select("doc_id", F.array_compact("open").alias("open")), "doc_id").where(F.size("open") > 0)
-    parts = map_batches(
-        opened.select("doc_id", "text", "open"),
-        send,
-        "bucket long, anchor long, doc_id long, text_key long, begin long, part binary",
-    )
-    parts = parts.repartition("bucket", "anchor").sortWithinPartitions("bucket", "anchor")
+    parts = stored(map_batches(by_id.join(marks, "doc_id"), send, PARTS), "marked-parts")
+    opened = parts.where("open")
+    kinds = parts.select("anchor", "key", "part").distinct().groupBy("anchor", "key").count()
+    unlike = stored(kinds.where("count > 1").select("anchor", "key", F.lit(OPEN).alias("unlike")), "unlike-parts")
+    if not unlike.isEmpty():
+        each = marks.select("doc_id", F.inline("marks")).join(unlike, ["anchor", "key"], "left")
+        marks = stored(per_document(each.withColumn("state", F.coalesce("unlike", "state"))), "confirmed-marks")
+        again = per_document(each.where("unlike IS NOT NULL").withColumn("state", F.col("unlike")))
+        opened = opened.union(map_batches(by_id.join(again, "doc_id"), send, PARTS))
+    parts = opened.select("anchor", "doc_id", "text_key", "begin", "part")
+    parts = parts.repartition("anchor").sortWithinPartitions("anchor")
     shared_at = map_batches(parts, search, "doc_id long, text_key long, begin long")
     shared_at = shared_at.groupBy("doc_id").agg(F.collect_set(F.struct("text_key", "begin")).alias("shared"))
 
@@ -242,8 +264,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         for batch in batches:
             spans = []
             for raw, marked, shared in zip(*(batch.column(i) for i in (1, 2, 3))):
-                raw, marked, shared = raw.as_py(), marked.as_py(), shared.as_py()
-                begins, ends = matching(np.frombuffer(raw, np.uint8), marked)[:2] if marked else [np.zeros(0, np.int64)] * 2
+                raw, shared = raw.as_py(), shared.as_py()
+                begins, ends = [np.zeros(0, np.int64)] * 2
+                if marked.is_valid:
+                    begins, ends, _, _, state = matching(np.frombuffer(raw, np.uint8), marked)
+                    begins, ends = begins[state == COVERED], ends[state == COVERED]
                 if shared:
                     text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
                     own = np.array([at["begin"] for at in shared if at["text_key"] == text_key], np.int64)
@@ -253,9 +278,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             yield pa.record_batch([*batch.columns[:2], pa.array(spans, kind)], names=["doc_id", "text", "spans"])
 
     everything = (
-        by_id.join(marks.select("doc_id", F.array_compact("covered").alias("covered")), "doc_id", "left")
+        by_id.join(marks.withColumn("marks", F.filter("marks", lambda mark: mark.state == COVERED)), "doc_id", "left")
         .join(shared_at, "doc_id", "left")
-        .select("doc_id", "text", "covered", "shared")
+        .select("doc_id", "text", "marks", "shared")
     )
     found = map_batches(everything, cover, "doc_id long, text binary, spans array<struct<begin:long,end:long>>")
     return found.withColumn("doc_id", F.when(F.col("doc_id") != last_id, F.col("doc_id")))

@@ -15,7 +15,7 @@ from lyricguard.llm.line_templates import drop_recurring_lines
 from lyricguard.llm.near_duplicates import near_duplicates
 from lyricguard.llm.packing import WordEncoder, pack_documents
 from lyricguard.llm.quality import fit, score_quality
-from lyricguard.llm.repeated_passages import repeated_spans
+from lyricguard.llm.repeated_passages import MULTIPLIER, _mix, anchors, repeated_spans
 from lyricguard.llm.suffix_arrays import suffix_array
 from lyricguard.llm.token_counts import build_automaton, count_pieces
 from lyricguard.llm.vector_search import top_k
@@ -123,8 +123,8 @@ def test_suffix_array_is_sorted():
         assert suffix_array(text, size + 1).tolist() == sorted(range(size), key=lambda i: raw[i:])
 
 
-def test_repeated_spans_equal_brute_force(spark):
-    values, seen, expected = texts(80), set(), []
+def check_repeated_spans(spark, values):
+    seen, expected = set(), []
     for text in values:
         raw = (text or "").encode()
         marked, own = np.zeros(len(raw), bool), set()
@@ -140,6 +140,32 @@ def test_repeated_spans_equal_brute_force(spark):
         assert marked.tolist() == expected[r.doc_id]
 
 
+def test_repeated_spans_equal_brute_force(spark):
+    check_repeated_spans(spark, texts(80))
+
+
+def test_unlike_passages_with_equal_hashes_stay(spark):
+    # Made-up texts: the second's first 16 bytes are chosen so that the surroundings of an anchor hash alike.
+    rng = np.random.default_rng(8)
+    letters = lambda *shape: rng.integers(97, 123, shape).astype(np.uint8)
+    while True:
+        text = letters(84)
+        at, _, keys = anchors(text, 50)
+        if 34 in at:
+            break
+    start = np.array([84], np.uint64) * MULTIPLIER + np.uint64(34)
+    old, new = text[:16].copy().view(np.uint64), letters(400_000, 8)
+    second = _mix(start + old[:1]) + old[1:] - _mix(start + new.view(np.uint64).ravel())
+    readable = (np.abs(second.view(np.uint8).reshape(-1, 8).astype(int) - 79) < 47).all(axis=1)
+    for i in np.flatnonzero(readable):
+        other = np.concatenate([new[i], second[i : i + 1].view(np.uint8), text[16:]])
+        other_at, _, other_keys = anchors(other, 50)
+        if 34 in other_at:
+            break
+    assert other_keys[other_at == 34] == keys[at == 34] and bytes(other) != bytes(text)
+    check_repeated_spans(spark, [bytes(text).decode(), bytes(other).decode(), bytes(text).decode()])
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 8))
