@@ -2,14 +2,17 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the first level is
 the number of tokens, the next ones are the leading tokens, and tokens with
-digits are wildcards.  In a leaf, a token stays constant where enough lines have
-it at that place; any other token is a variable field.  Lines with the same
-constants share a template.  All of this is counting, so a leaf may hold any
-number of lines, and leaves seen in too few documents are left out early.
+digits are wildcards.  In a leaf, a token stays constant where most lines that
+agree on the other tokens have it too; any other token is a variable field, and
+so are tokens that too few lines have at that place.  Lines with the same
+constants share a template, and so do identical lines, whatever they consist of.
+All of this is counting, so a leaf may hold any number of lines, and leaves seen
+in too few documents are left out early.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -25,8 +28,10 @@ LEAST_DOCUMENTS = 10
 LEADING_TOKENS = 1
 #: Shorter lines are never dropped.
 LEAST_TOKENS = 3
-#: Share of a line's tokens that a template holds constant.
+#: Share of a line's tokens that a template holds constant; tokens with digits never are.
 CONSTANT_SHARE = 0.6
+#: Share of the lines agreeing on the other tokens that have a constant token.
+AGREEING_SHARE = 0.7
 
 WITH_DIGIT = re.compile(rb"\S*\d\S*")
 LINES = "doc_id long, text_key long, line_no int, leaf string, line string"
@@ -67,6 +72,89 @@ def parsed_lines(docs: DataFrame, with_line: bool, id_col: str = "doc_id", text_
     return map_batches(rows, parse, LINES)
 
 
+def identical_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per line of at least ``LEAST_TOKENS`` tokens; its template is the digest of all its tokens."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                for line_no, line in enumerate(text.as_py().split(b"\n")):
+                    tokens = line.split()
+                    if len(tokens) >= LEAST_TOKENS:
+                        whole = hashlib.blake2b(b" ".join(tokens), digest_size=16).digest()
+                        halves = (int.from_bytes(half, "little", signed=True) for half in (whole[:8], whole[8:]))
+                        rows.append((doc, key, line_no, len(tokens), *halves))
+            if rows:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                yield pa.record_batch(columns, names=["doc_id", "text_key", "line_no", "tokens", "a", "b"])
+
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    rows = docs.select(
+        F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string")), text_bytes(text_col).alias("text")
+    )
+    lines = map_batches(rows, digest, "doc_id long, text_key long, line_no int, tokens int, a long, b long")
+    return lines.select("doc_id", "text_key", "line_no", F.struct(F.lit("").alias("leaf"), "a", "b", "tokens").alias("template"))
+
+
+def line_constants(each: DataFrame, least_lines: int) -> DataFrame:
+    """``line_key`` and ``template`` of the distinct lines in ``each`` that have enough constant tokens.
+
+    ``each`` has ``line_key``, ``leaf``, ``line`` and the number ``n`` of such lines.
+    """
+    length = F.substring_index("leaf", " ", 1).cast("int")
+    tokens = each.select("line_key", "leaf", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
+    tokens = tokens.where("token != '<*>'")
+    common = tokens.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_lines)
+    # Sets of tokens are told apart by the exclusive or of two hashes, so one token is easily taken out.
+    sets = (
+        tokens.join(common.drop("lines"), ["leaf", "pos", "token"])
+        .withColumns({"a": F.xxhash64("pos", "token"), "b": F.xxhash64("token", "pos")})
+        .groupBy("line_key", "leaf")
+        .agg(
+            F.first("n").alias("n"),
+            F.bit_xor("a").alias("a"),
+            F.bit_xor("b").alias("b"),
+            F.collect_list(F.struct("pos", "a", "b")).alias("members"),
+        )
+        # One token less, as a line with another word in one place has.
+        .where(F.size("members") + 1 >= CONSTANT_SHARE * length)
+    )
+    sets = stored(sets, "common-tokens")
+    distinct = sets.groupBy("leaf", "a", "b").agg(F.sum("n").alias("lines"), F.first("members").alias("members"))
+    taken_out = distinct.select("leaf", "a", "b", "lines", F.inline("members").alias("pos", "own_a", "own_b")).select(
+        "leaf",
+        "a",
+        "b",
+        "lines",
+        "pos",
+        "own_a",
+        "own_b",
+        F.col("a").bitwiseXOR(F.col("own_a")).alias("rest_a"),
+        F.col("b").bitwiseXOR(F.col("own_b")).alias("rest_b"),
+    )
+    places = F.sequence(F.lit(0), length - 1)
+    without = distinct.select(
+        "leaf",
+        F.explode(F.array_except(places, F.col("members.pos"))).alias("pos"),
+        F.col("a").alias("rest_a"),
+        F.col("b").alias("rest_b"),
+        "lines",
+    )
+    rest = ["leaf", "pos", "rest_a", "rest_b"]
+    agreeing = taken_out.select(*rest, "lines").union(without.select(*rest, "lines"))
+    agreeing = agreeing.groupBy(rest).agg(F.sum("lines").alias("agreeing"))
+    constants = (
+        taken_out.join(agreeing, rest)
+        .where(F.col("lines") >= AGREEING_SHARE * F.col("agreeing"))
+        .groupBy("leaf", "a", "b")
+        .agg(F.bit_xor("own_a").alias("kept_a"), F.bit_xor("own_b").alias("kept_b"), F.count("*").alias("kept"))
+        .where(F.col("kept") >= CONSTANT_SHARE * length)
+    )
+    template = F.struct("leaf", F.col("kept_a").alias("a"), F.col("kept_b").alias("b"), length.alias("tokens"))
+    return sets.join(constants, ["leaf", "a", "b"]).select("line_key", template.alias("template"))
+
+
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, **columns: str) -> DataFrame:
     """``doc_id``, ``text_key`` and ``line_nos`` of the lines to drop.
 
@@ -82,20 +170,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, **c
         "shared-lines",
     )
     each = lines.groupBy("line_key", "leaf", "line").agg(F.count("*").alias("n"))
-    tokens = each.select("line_key", "leaf", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
-    constant = (
-        tokens.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_documents)
-    )
-    template = (
-        tokens.join(constant, ["leaf", "pos", "token"])
-        .groupBy("line_key", "leaf")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("constants"))
-        .where(F.size("constants") >= CONSTANT_SHARE * F.substring_index("leaf", " ", 1).cast("int"))
-        .select("line_key", F.struct("leaf", F.xxhash64("constants"), F.hash("constants")).alias("template"))
-    )
-    found = stored(
-        lines.join(template, "line_key").select("doc_id", "text_key", "line_no", "template"), "line-templates"
-    )
+    templates = line_constants(each, least_documents)
+    found = lines.join(templates, "line_key").select("doc_id", "text_key", "line_no", "template")
+    found = stored(found.union(identical_lines(docs, **columns)), "line-templates")
     recurring = (
         found.groupBy("template", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))

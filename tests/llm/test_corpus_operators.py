@@ -197,6 +197,21 @@ def test_recurring_lines_with_variable_fields_go(spark):
     assert rows[0].part == "extra"
 
 
+def test_unrelated_short_lines_and_rows_of_numbers_stay(spark):
+    rng = random.Random(9)
+    common = ["the", "of", "and", "to", "in", "is", "was", "it"]
+    lines = [f"The {common[i % 8]} {''.join(rng.choices('abcdefgh', k=9))}." for i in range(160)]
+    lines += [f"{i} {i * 7} {i * 13}" for i in range(30)]
+    rows = drop_recurring_lines(frame(spark, lines)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == lines
+
+
+def test_identical_lines_of_numbers_go(spark):
+    names = "abcdefghijkl"
+    rows = drop_recurring_lines(frame(spark, [f"{n * 5}\n555 010 020 030" for n in names])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["aaaaa\n555 010 020 030", *(n * 5 for n in names[1:])]
+
+
 def test_language_model_learns_word_order(spark):
     docs = frame(spark, ["one two three four " * 20] * 30 + [None, "", "new words"])
     rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 30).collect()}
