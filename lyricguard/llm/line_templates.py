@@ -24,6 +24,8 @@ from lyricguard.llm.common import map_batches, stored, table, text_bytes
 
 #: Documents with different texts in which a template recurs.
 LEAST_DOCUMENTS = 10
+#: Identical lines of so many tokens are dropped from two documents on, shorter ones from accordingly more.
+LONG_LINE = 50
 #: Leading tokens that are levels of the tree.
 LEADING_TOKENS = 1
 #: Shorter lines are never dropped.
@@ -159,7 +161,8 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, **c
     """``doc_id``, ``text_key`` and ``line_nos`` of the lines to drop.
 
     The document with the smallest id keeps its lines of a template, so nothing
-    is lost altogether.  Copies of a text count as one document.
+    is lost altogether.  Copies of a text count as one document.  Identical lines
+    need fewer documents the longer they are: chance does not repeat long ones.
     """
     leaves = parsed_lines(docs, with_line=False, **columns).select("leaf", "text_key").distinct()
     shared = leaves.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf")
@@ -173,12 +176,14 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, **c
     templates = line_constants(each, least_documents)
     found = lines.join(templates, "line_key").select("doc_id", "text_key", "line_no", "template")
     found = stored(found.union(identical_lines(docs, **columns)), "line-templates")
+    by_length = F.greatest(F.lit(2), F.ceil(2 * LONG_LINE / F.col("template.tokens")))
+    needed = F.when(F.col("template.leaf") == "", F.least(F.lit(least_documents), by_length)).otherwise(least_documents)
     recurring = (
         found.groupBy("template", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template")
         .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "text_key")).alias("first"))
-        .where(F.col("documents") >= least_documents)
+        .where(F.col("documents") >= needed)
     )
     return (
         found.join(recurring, "template")

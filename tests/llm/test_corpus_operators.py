@@ -212,6 +212,13 @@ def test_identical_lines_of_numbers_go(spark):
     assert [r.text for r in rows] == ["aaaaa\n555 010 020 030", *(n * 5 for n in names[1:])]
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    passage = " ".join(f"word{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(55))
+    values = [f"first\n{passage}", f"second\n{passage}", "a short line here\nthird", "a short line here\nfourth"]
+    rows = drop_recurring_lines(frame(spark, values)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [values[0], "second", *values[2:]]
+
+
 def test_language_model_learns_word_order(spark):
     docs = frame(spark, ["one two three four " * 20] * 30 + [None, "", "new words"])
     rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 30).collect()}
