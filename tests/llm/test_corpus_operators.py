@@ -115,6 +115,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [tuple(r) for r in rows] == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_rows_without_an_id_hide_no_links(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text, ""), (1, text, ""), (2, text + " more", ""), (None, text[3:], "")]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), 85, 4).collect()
+    assert {r.component_id for r in found} == {1} and len(found) == 4
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(5)
     for size, symbols in ((0, 2), (1, 2), (60, 1), (500, 2), (900, 40)):
