@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import re
 import zlib
@@ -25,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lyricguard.llm.common import map_batches, table
 
@@ -49,12 +51,21 @@ class WordEncoder(dict):
     A word after a single space never shares a token with its neighbours, so
     its ids are looked up.  Words beside further white space have no entry of
     their own (``None``); their section is encoded as a whole.
+
+    The tokenizer's JSON file, if it lies beside the ranks, names added tokens
+    such as the end of a text.  Sections that hold one are left to the tokenizer.
     """
 
     def __init__(self, rank_path: str):
         super().__init__()
         self.rank_path = rank_path
         self.encoding: tiktoken.Encoding | None = None
+        self.tokenizer: Tokenizer | None = None
+        self.json_path = os.path.splitext(rank_path)[0] + ".json"
+        self.added: list[str] = []
+        if os.path.exists(self.json_path):
+            with open(self.json_path, encoding="utf-8") as file:
+                self.added = [token["content"] for token in json.load(file)["added_tokens"]]
 
     def plain(self, text: str) -> bytes:
         if self.encoding is None:
@@ -65,6 +76,11 @@ class WordEncoder(dict):
             )
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
+    def with_added(self, text: str) -> bytes:
+        if self.tokenizer is None:
+            self.tokenizer = Tokenizer.from_file(self.json_path)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -75,6 +91,9 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         out = []
         for section in sections(text, SECTION_CHARS):
+            if any(token in section for token in self.added):
+                out.append(self.with_added(section))
+                continue
             first, *rest = section.split(" ")
             if first[-1:].isspace() or not first and rest and not rest[0]:
                 out.append(self.plain(section))

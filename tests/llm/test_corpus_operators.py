@@ -64,9 +64,8 @@ def test_piece_counts_per_row(spark):
 
 def test_ids_equal_the_tokenizers():
     tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     encoder = WordEncoder(RANKS)
-    odd = ["", " ", "a  b", " a", "a ", "a\n b", "a \nb", "it's  1234 <|endoftext|>", "　x \x1c y", "é ü\r\n\r\nz"]
+    odd = ["", " ", "a  b", " a", "a ", "a\n b", "a \nb", "it's  1234 <|endoftext|>", "one <|endoftext|> two<|endoftext|>", "　x \x1c y", "é ü\r\n\r\nz"]
     for text in [*odd, *(t or "" for t in texts(30))]:
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
