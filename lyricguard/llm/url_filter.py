@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricguard.functions.python_side import ship_package
-from lyricguard.llm.common import table
+from lyricguard.llm.common import stored, table
 
 #: Host with its path prefix, and the verdict for all addresses below it.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -131,7 +131,8 @@ def judge_urls(
     """
     host, path = split_url(F.col(url_col).cast("string"))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    words = host_words(rows.select("host").distinct(), word_counts(texts), listed)
+    # Stored, as the model is fitted in several passes.
+    words = stored(host_words(rows.select("host").distinct(), word_counts(texts), listed), "host-words")
     # Numbers in paths tell nothing by their value.
     tokens = F.filter(F.split(F.regexp_replace("path", r"\d+", "0"), r"[^\p{L}0]+"), lambda token: token != "")
     rows = rows.join(words, "host", "left").withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>")))
