@@ -45,15 +45,14 @@ def sha1_base32(payload: Column) -> Column:
 def chunk_rows(payload: Column, chunk_bytes: int) -> Column:
     """``payload`` as an array of parts of at most ``chunk_bytes``.
 
-    A payload may itself hold the bytes that separate records; it is cut inside
-    them, so that no record does.
+    Records are told apart by the version line, of which a payload may hold all or
+    a part that its neighbours complete.  It is cut inside each version, so that no
+    record has one.
     """
-    separator = RECORD_END + VERSION
+    text = payload.cast("string")
     parts = F.when(
-        F.locate(separator, payload.cast("string")) > 0,
-        F.transform(
-            F.split(payload.cast("string"), r"(?<=\r\n\r\nWARC/)(?=1\.0\r\n)"), lambda part: part.cast("binary")
-        ),
+        F.locate(VERSION.strip(), text) > 0,
+        F.transform(F.split(text, r"(?<=WARC/)(?=1\.0)"), lambda part: part.cast("binary")),
     ).otherwise(F.array(payload))
 
     def cut(part: Column) -> Column:
