@@ -35,7 +35,7 @@ CONSTANT_SHARE = 0.6
 #: Share of the lines agreeing on the other tokens that have a constant token.
 AGREEING_SHARE = 0.7
 
-WITH_DIGIT = re.compile(rb"\S*\d\S*")
+DIGIT = re.compile(rb"\d")
 LINES = "doc_id long, text_key long, line_no int, leaf string, line string"
 
 
@@ -52,7 +52,7 @@ def parsed_lines(docs: DataFrame, with_line: bool, id_col: str = "doc_id", text_
             for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 seen = set()
                 for line_no, line in enumerate(text.as_py().split(b"\n")):
-                    tokens = WITH_DIGIT.sub(b"<*>", line).split()
+                    tokens = [b"<*>" if DIGIT.search(token) else token for token in line.split()]
                     if len(tokens) < LEAST_TOKENS:
                         continue
                     leaf = b"%d %s" % (len(tokens), b" ".join(tokens[:LEADING_TOKENS]))

@@ -84,6 +84,10 @@ def test_each_id_lies_in_one_piece(spark):
 def test_archive_round_trip(spark, tmp_path):
     inner = "a\r\n\r\nWARC/1.0\r\nb\r\n"
     pages = [(1, "http://a b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "é" * 900), (5, "u", inner)]
+    # Payloads that end or start with a part of what separates records, also where a chunk ends.
+    edges = ["a\r\n\r\nWARC/1.0", "WARC/1.0\r\nb", "a\r\n\r\nWARC/1.0\r\n", "\r\n\r\n", "a\r\n", "\r\n\r\nWARC/", "1.0\r\n"]
+    edges += ["x" * (700 - k) + "\r\n\r\nWARC/1.0\r\nb" for k in range(16)]
+    pages += [(10 + i, "u", html) for i, html in enumerate(edges)]
     path = str(tmp_path / "archive")
     write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path, chunk_bytes=700)
     found = {}
@@ -218,6 +222,11 @@ def test_identical_lines_of_numbers_go(spark):
     assert [r.text for r in rows] == ["aaaaa\n555 010 020 030", *(n * 5 for n in names[1:])]
 
 
+def test_long_text_without_spaces_is_parsed_in_time(spark):
+    value = "漢" * 1_000_000
+    assert [r.text for r in drop_recurring_lines(frame(spark, [value])).collect()] == [value]
+
+
 def test_long_lines_go_from_the_second_document_on(spark):
     passage = " ".join(f"word{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(55))
     values = [f"first\n{passage}", f"second\n{passage}", "a short line here\nthird", "a short line here\nfourth"]
