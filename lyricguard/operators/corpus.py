@@ -251,34 +251,3 @@ def label_per_song(raw: DataFrame, id_col: str = "song_id", label_col: str | Non
     """One row per distinct song with its normalised label."""
     label_c = label_col or resolve_columns(raw, ("explicit",))["explicit"]
     return raw.select(F.col(id_col).alias("song_id"), normalize_label(F.col(label_c)).alias("label")).distinct()
-
-
-def merge_corpus(stored: DataFrame, new_rows: DataFrame, min_words: int = MIN_WORDS, salt: str = SPLIT_SALT) -> DataFrame:
-    """Merge newly landed raw rows into a stored corpus, flagging what changed.
-
-    The minimum song_id per text over (stored survivors + new rows) equals the
-    minimum over all rows ever seen, so the stored corpus never needs the old
-    raw rows again.  ``changed`` is true when the survivor of a text is not
-    the stored row: a new text, or a lower song_id that replaces the old one.
-    Merging the same rows twice yields the same corpus with nothing changed.
-    """
-    old = stored.select("song_id", "label", "text", F.lit(False).alias("from_new"))
-    new = labelled_candidates(new_rows).select("song_id", "label", "text", F.lit(True).alias("from_new"))
-    return (
-        old.unionByName(new)
-        .groupBy("text")
-        .agg(
-            F.min("song_id").alias("song_id"),
-            F.min_by("label", "song_id").alias("label"),
-            F.min(F.when(~F.col("from_new"), F.col("song_id"))).alias("stored_id"),
-            F.max(word_count("text")).alias("n_words"),
-        )
-        .where(F.col("n_words") >= min_words)
-        .select(
-            "song_id",
-            "text",
-            "label",
-            split_of("text", salt).alias("split"),
-            (F.col("stored_id").isNull() | (F.col("song_id") < F.col("stored_id"))).alias("changed"),
-        )
-    )

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricguard.operators import corpus as C
+from lyricguard.sources.corpus_table import corpus_of, corpus_table, merge_songs
+from lyricguard.sources.files import is_complete
 from lyricguard.sources.sinks import land_raw, materialize, write_splits
 from lyricguard.sources.tables import read_table, spread, table_path
 from lyricguard.sources.workspace import job_dir
@@ -70,18 +72,18 @@ def input_signature(spark: SparkSession, path: str) -> str:
     """Digest of a table's files (path, length, modification time) and the corpus rules.
 
     The listing comes from the ``binaryFile`` source with only metadata
-    columns selected, so no file content is read.
+    columns selected, so no file content is read; the executors reduce it to
+    a few numbers.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    listing = "\n".join(f"{r['path']}\t{r['length']}\t{r['modificationTime']}" for r in files)
-    return hashlib.sha1((listing + _rules_fingerprint()).encode("utf-8")).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    keys = (F.xxhash64(F.lit(salt), "path", "length", "modificationTime") for salt in (0, 1))
+    listing = files.agg(F.count("*"), F.sum("length"), *map(F.bit_xor, keys)).first()
+    return hashlib.sha1((repr(tuple(listing)) + _rules_fingerprint()).encode("utf-8")).hexdigest()[:16]
+
+
+def corpus_signature(spark: SparkSession, source_dir: str) -> str:
+    """:func:`input_signature` of the raw songs."""
+    return input_signature(spark, table_path(spark, source_dir, RAW_TABLE))
 
 
 def stored_corpus(spark: SparkSession, source_dir: str, split: str | None = None) -> DataFrame:
@@ -92,16 +94,11 @@ def stored_corpus(spark: SparkSession, source_dir: str, split: str | None = None
     the deduplication shuffle, and a changed input or rule builds a new one.
     Reading one split prunes the other partition at the scan.
     """
-    signature = input_signature(spark, table_path(source_dir, RAW_TABLE))
-    out = f"{job_dir(spark, source_dir, 'corpus_tables')}/{signature}"
-    try:
-        stored = spark.read.parquet(out)
-    except Exception as exc:  # not built yet for this input
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    out = f"{job_dir(spark, source_dir, 'corpus_tables')}/{corpus_signature(spark, source_dir)}"
+    if not is_complete(spark, out):
         write_splits(C.build_corpus(_raw(spark, source_dir, ["song_id", "text", "Explicit"])), out)
-        stored = spark.read.parquet(out)
-    stored = stored.select(*C.CORPUS_COLUMNS)
+    # With its schema given, an empty corpus can be read as well.
+    stored = spark.read.schema("song_id long, text string, label int, split string").parquet(out).select(*C.CORPUS_COLUMNS)
     if split is not None:
         stored = stored.where(F.col("split") == split)
     return stored
@@ -155,19 +152,18 @@ def duplicate_label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def corpus_merge_after_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the corpus of rows landed before the cutoff, then merge the later rows into it.
+    """Merge the rows landed before the cutoff into a stored corpus, then the later ones; mark what these changed.
 
-    The merged corpus is written as a new version next to the stored one, so
-    the merge never reads and overwrites the same files.
+    Both batches are merged once for each version of the raw songs, so a rerun
+    returns the same rows without merging again.
     """
-    out = job_dir(spark, source_dir, "corpus_merge")
-    raw = _raw(spark, source_dir, ["song_id", "text", "Explicit", "landed_at"])
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
-    before = raw.where(F.col("landed_at") < cutoff).drop("landed_at")
-    after = raw.where(F.col("landed_at") >= cutoff).drop("landed_at")
-    stored = materialize(C.build_corpus(before), f"{out}/stored")
-    merged = C.merge_corpus(stored.select(*C.CORPUS_COLUMNS), after)
-    return materialize(merged, f"{out}/merged").select("song_id", "text", "label", "split", "changed")
+    table = corpus_table(spark, f"{job_dir(spark, source_dir, 'corpus_merge')}/{corpus_signature(spark, source_dir)}")
+    if table.version < 2:
+        raw = _raw(spark, source_dir, ["song_id", "text", "Explicit", "landed_at"])
+        cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+        merge_songs(table, raw.where(F.col("landed_at") < cutoff), "landing", 1)
+        merge_songs(table, raw.where(F.col("landed_at") >= cutoff), "landing", 2)
+    return corpus_of(table).select(*C.CORPUS_COLUMNS, (F.col("version") == 2).alias("changed"))
 
 
 def lyric_length_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lyricguard.sources.files import delete_folder
+
 
 def land_raw(raw: DataFrame, path: str) -> None:
     """Overwrite the raw zone with every row and column of ``raw``."""
@@ -51,10 +53,7 @@ def staged_table(df: DataFrame, parent: str, partition_by: Sequence[str] = ()):
     try:
         yield materialize(df, path, partition_by)
     finally:
-        jvm = df.sparkSession._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
-        fs.delete(hadoop_path, True)
+        delete_folder(df.sparkSession, path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], replace_all: bool = False) -> None:

@@ -6,19 +6,17 @@ select only the columns a job needs so the scan's ``ReadSchema`` is pruned.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lyricguard.sources.files import exists
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir`` (``name.parquet``, or a folder)."""
-    base = base_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``: the folder ``name`` where there is one, else ``name.parquet``."""
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    return folder if exists(spark, folder) else f"{folder}.parquet"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def read_table(
     ``spread_out`` spreads a table that scans as too few tasks before heavy
     per-row work (see :func:`spread`).
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(spark, base_dir, name))
     if columns:
         df = df.select(*columns)
     return spread(df) if spread_out else df

@@ -1,8 +1,8 @@
 """Streaming decisions over pretrained classifier outputs.
 
-Outputs are deduplicated on (model, song_id, scored_at) within a watermark on
-``scored_at`` (a retried batch repeats rows with the same scoring time), so
-the dedup state stays bounded.  Decisions use the same row-wise rules as the
+Outputs are deduplicated on (model, song_id, scored_at), as a retried batch
+repeats rows with the same scoring time.  Copies may arrive at any time, so the
+state holds one key per output; large streams keep it in RocksDB.  Decisions use the same row-wise rules as the
 batch jobs.  One job appends decisions keyed by micro-batch; the other keeps
 running confusion counts per model in checkpointed aggregation state.
 """

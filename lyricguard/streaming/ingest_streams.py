@@ -3,12 +3,10 @@
 * CSV files: each landed file is read whole (``wholetext``) and parsed with
   the same function as the batch ingest; records and per-file drop counts
   go to two tables keyed by micro-batch.
-* Song rows: the corpus is kept as streaming state, one minimum
-  (song_id, label) per cleaned text, in Spark's checkpointed state store.
-  Each micro-batch emits the texts whose survivor changed; the stored
-  change log is upserted by taking the minimum per text, which is the final
-  survivor whatever order rows landed in and however often a batch is
-  replayed.  Rows failing a row-level check are quarantined with a reason.
+* Song rows: each micro-batch is merged into a stored corpus table that
+  keeps the lowest song id per cleaned text, whatever order rows land in and
+  however often a batch is replayed.  Rows failing a row-level check are
+  quarantined with a reason.
 * Daily submissions: deduplicated song rows counted per event day, with
   rows that landed more than seven days late set aside.
 """
@@ -20,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lyricguard.functions.hashing import split_of
 from lyricguard.functions.python_side import ship_package
-from lyricguard.functions.text import clean_text, normalize_label, word_count
-from lyricguard.operators.corpus import MIN_WORDS, reject_reason
+from lyricguard.functions.text import clean_text, normalize_label
+from lyricguard.operators.corpus import reject_reason
+from lyricguard.sources.corpus_table import corpus_of, corpus_table, merge_candidates
 from lyricguard.sources.csv_bodies import AUDIT_SCHEMA, RECORD_SCHEMA, audit_csv_files, parse_csv_files
 from lyricguard.streaming.common import parquet_stream, read_batches, relative_path, run_available, write_batch
 
@@ -95,65 +93,38 @@ def ingest_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_corpus_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1) -> list[StreamingQuery]:
-    """Maintain the corpus and the quarantine from song rows landing in ``landing_dir``.
+                      files_per_trigger: int = 1) -> StreamingQuery:
+    """Merge song rows landing in ``landing_dir`` into a corpus table and quarantine those it cannot take.
 
-    Two queries share the source: the survivor state per cleaned text, and
-    the stateless quarantine of rows failing a row-level check (which also
-    logs the ids of rows that passed, so duplicates can be named later).
+    One query cleans each text once.  The table itself is the state, so the
+    query keeps none, and repeating a micro-batch after a restart changes
+    nothing.  The ids of songs that pass the row-level checks are stored as
+    well, so duplicates can be named later.
     """
-    raw = parquet_stream(spark, landing_dir, RAW_SONG_SCHEMA, files_per_trigger)
-    labelled = (
-        raw.where(F.col("text").isNotNull() & F.col("Explicit").isNotNull())
-        .select("song_id", normalize_label("Explicit").alias("label"), clean_text("text").alias("text"))
-        .where(F.col("label").isNotNull())
-    )
-    survivors = labelled.groupBy("text").agg(
-        F.min("song_id").alias("song_id"),
-        F.min_by("label", "song_id").alias("label"),
-        F.max(word_count("text")).alias("n_words"),
-    )
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("n_words") >= MIN_WORDS).select("song_id", "text", "label")
-        write_batch(changed, f"{out_dir}/changes", batch_id)
-
-    corpus_query = run_available(
-        survivors.writeStream.outputMode("update").foreachBatch(write_changes), f"{checkpoint_dir}/corpus"
-    )
-
-    checked = raw.select(
-        "*",
-        reject_reason(
-            F.col("text"), F.col("Explicit"), normalize_label("Explicit"), clean_text("text")
-        ).alias("reason"),
+    checked = parquet_stream(spark, landing_dir, RAW_SONG_SCHEMA, files_per_trigger).select(
+        "*", normalize_label("Explicit").alias("label"), clean_text("text").alias("clean")
     )
+    corpus = corpus_table(spark, f"{out_dir}/corpus")
 
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reason = reject_reason(F.col("text"), F.col("Explicit"), F.col("label"), F.col("clean"))
+        batch = batch.withColumn("reason", reason).persist()
         try:
-            write_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
-            write_batch(batch.where(F.col("reason").isNull()).select("song_id"), f"{out_dir}/candidates", batch_id)
+            rejected, passed = batch.where("reason IS NOT NULL"), batch.where("reason IS NULL")
+            write_batch(rejected.drop("label", "clean"), f"{out_dir}/quarantine", batch_id)
+            write_batch(passed.select("song_id"), f"{out_dir}/candidates", batch_id)
+            # Named by the query, whose batch numbers start anew with a new checkpoint.
+            query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint_dir
+            merge_candidates(corpus, passed.select("song_id", "label", F.col("clean").alias("text")), query, batch_id)
         finally:
             batch.unpersist()
 
-    quarantine_query = run_available(checked.writeStream.foreachBatch(write_rejects), f"{checkpoint_dir}/quarantine")
-    return [corpus_query, quarantine_query]
-
-
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("song_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("label", T.IntegerType())]
-)
+    return run_available(checked.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def streamed_corpus(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The corpus as of the last processed micro-batch: the lowest survivor per text, with its split."""
-    changes = read_batches(spark, f"{out_dir}/changes", CHANGE_SCHEMA)
-    return (
-        changes.groupBy("text")
-        .agg(F.min("song_id").alias("song_id"), F.min_by("label", "song_id").alias("label"))
-        .select("song_id", "text", "label", split_of("text").alias("split"))
-    )
+    """The corpus as of the last processed micro-batch."""
+    return corpus_of(corpus_table(spark, f"{out_dir}/corpus")).drop("version")
 
 
 def streamed_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

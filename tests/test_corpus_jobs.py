@@ -1,11 +1,14 @@
 """The corpus jobs against their reference SQL on the sf0.01 tables."""
 
 import os
+import shutil
+from pathlib import Path
 
 import pytest
 
 from lyricguard.plans import corpus_jobs as J
 from lyricguard.plans import corpus_sql as S
+from lyricguard.sources.workspace import job_dir
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -34,8 +37,6 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
 
 
 def test_rerun_replaces_the_raw_zone(spark, sf0001):
-    from lyricguard.sources.workspace import job_dir
-
     J.prepare_corpus(spark, sf0001)
     J.prepare_corpus(spark, sf0001)
     landed = spark.read.parquet(f"{job_dir(spark, sf0001, 'corpus')}/raw").count()
@@ -59,20 +60,37 @@ def test_lyric_length_profile_matches_brute_force(spark, sf001):
         assert lengths[0] <= row["p50_words"] <= row["p90_words"] <= row["p99_words"] <= lengths[-1]
 
 
-def test_merge_laws(spark, sf001):
+def test_merge_laws(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
-    from lyricguard.operators.corpus import CORPUS_COLUMNS, build_corpus, merge_corpus
+    from lyricguard.operators.corpus import CORPUS_COLUMNS, build_corpus
+    from lyricguard.sources.corpus_table import corpus_of, corpus_table, merge_songs
+
+    def rows(df):
+        return {tuple(r) for r in df.select(*CORPUS_COLUMNS).collect()}
 
     raw = spark.read.parquet(f"{sf001}/songs_raw.parquet").select("song_id", "text", "Explicit", "landed_at")
-    cutoff = F.lit("2026-04-01 00:00:00").cast("timestamp")
-    before = raw.where(F.col("landed_at") < cutoff).drop("landed_at")
-    after = raw.where(F.col("landed_at") >= cutoff).drop("landed_at")
-    old = build_corpus(before)
-    merged = merge_corpus(old, after).cache()
-    unchanged = {tuple(r) for r in merged.where(~F.col("changed")).select(*CORPUS_COLUMNS).collect()}
-    assert unchanged <= {tuple(r) for r in old.select(*CORPUS_COLUMNS).collect()}
-    again = merge_corpus(merged.select(*CORPUS_COLUMNS), after)
-    assert again.where("changed").count() == 0
-    assert {tuple(r) for r in again.select(*CORPUS_COLUMNS).collect()} == {tuple(r) for r in merged.select(*CORPUS_COLUMNS).collect()}
-    assert {tuple(r) for r in merged.select(*CORPUS_COLUMNS).collect()} == {tuple(r) for r in build_corpus(raw.drop("landed_at")).collect()}
+    before, after = raw.where("landed_at < '2026-04-01'"), raw.where("landed_at >= '2026-04-01'")
+    table = corpus_table(spark, str(tmp_path / "corpus"))
+    merge_songs(table, before, "test", 1)
+    old = rows(corpus_of(table))
+    assert old == rows(build_corpus(before.drop("landed_at")))
+    merge_songs(table, after, "test", 2)
+    merged = rows(corpus_of(table))
+    assert merged == rows(build_corpus(raw.drop("landed_at")))
+    assert rows(corpus_of(table).where(F.col("version") == 1)) == old & merged
+    # The same rows again, as a new batch.
+    merge_songs(table, raw, "test", 3)
+    assert rows(corpus_of(table)) == merged and corpus_of(table).where("version = 3").isEmpty()
+
+
+def test_a_stopped_corpus_is_built_again(spark, tmp_path):
+    source = str(tmp_path / "songs")
+    text = "one two three four five"
+    spark.createDataFrame([(1, text, "yes"), (2, text + " six", "no")], "song_id long, text string, Explicit string").write.parquet(f"{source}/songs_raw")
+    assert J.stored_corpus(spark, source).count() == 2
+    (tables,) = Path(job_dir(spark, source, "corpus_tables")).iterdir()
+    # As a writer leaves it that stopped on the way.
+    (tables / "_SUCCESS").unlink()
+    shutil.rmtree(next(tables.glob("split=*")))
+    assert J.stored_corpus(spark, source).count() == 2

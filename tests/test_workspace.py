@@ -17,8 +17,7 @@ def test_checkpoint_dir_is_registered(spark):
     assert spark.sparkContext.getCheckpointDir()
 
 
-def test_table_paths(tmp_path):
-    (tmp_path / "songs_raw.parquet").mkdir()
-    assert table_path(str(tmp_path), "songs_raw").endswith("songs_raw.parquet")
-    assert table_path(str(tmp_path), "metric_files").endswith("/metric_files")
-    assert table_path("s3a://bucket/data", "songs_raw") == "s3a://bucket/data/songs_raw.parquet"
+def test_table_paths(spark, tmp_path):
+    (tmp_path / "metric_files").mkdir()
+    assert table_path(spark, str(tmp_path), "songs_raw") == f"{tmp_path}/songs_raw.parquet"
+    assert table_path(spark, f"{tmp_path}/", "metric_files") == f"{tmp_path}/metric_files"
