@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,9 @@ MLP_MAX_ITER = 100
 MLP_BLOCK_SIZE = 128
 MLP_STEP_SIZE = 0.03
 
-# The sampled classifier: mini-batches of 64, five passes, learning rate 5e-4.
-SAMPLED_BLOCK_SIZE = 64
-SAMPLED_MAX_ITER = 5
-SAMPLED_STEP_SIZE = 5e-4
-SAMPLED_HIDDEN = [64]
+# The sampled classifier's hidden layer and its classes.
+SAMPLED_HIDDEN = (64,)
+CLASSES = ("0", "1")
 
 
 # Rows per partition for iterative fits: linear models do little work per
@@ -127,28 +125,6 @@ def embedding_mlp(input_dim: int) -> MultilayerPerceptronClassifier:
     return mlp([input_dim, *EMBEDDING_MLP_HIDDEN, 2])
 
 
-def sampled_classifier_pipeline(input_dim: int, n_classes: int) -> Pipeline:
-    """String classes indexed, a small perceptron trained by gradient descent, indices mapped back."""
-    indexer = StringIndexer(inputCol="label_str", outputCol=LABEL, stringOrderType="alphabetAsc")
-    net = mlp(
-        [input_dim, *SAMPLED_HIDDEN, n_classes],
-        solver="gd",
-        blockSize=SAMPLED_BLOCK_SIZE,
-        maxIter=SAMPLED_MAX_ITER,
-        stepSize=SAMPLED_STEP_SIZE,
-    )
-    return Pipeline(stages=[indexer, net])
-
-
-def class_names(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].labels)
-
-
-def to_class_strings(model: PipelineModel, predictions: DataFrame) -> DataFrame:
-    """Map predicted class indices back to the original class strings."""
-    return IndexToString(inputCol="prediction", outputCol="category", labels=class_names(model)).transform(predictions)
-
-
 def predict_with_score(model, df: DataFrame, margin: bool = False) -> DataFrame:
     """Add ``prediction`` and ``score`` (class-1 probability, or margin) to ``df``."""
     scored = model.transform(df)

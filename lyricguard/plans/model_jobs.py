@@ -2,11 +2,14 @@
 
 Each job reads the stored corpus, fits on the train split only, writes the
 test predictions and reads them back, evaluates them in one aggregate and
-writes a run record (the eight metrics, parameters, stage timings).
+writes a run record (the eight metrics, parameters, stage timings) to its own
+metrics file and to the run log.  Pipelines that take text are saved per version
+of the raw songs, so a model is never applied in place of one for newer input.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 from dataclasses import dataclass, field
 
@@ -15,18 +18,26 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lyricguard.functions.text import clean_text, normalize_label, word_count
 from lyricguard.operators import decisions as D
 from lyricguard.operators import embeddings as E
 from lyricguard.operators import features as FT
 from lyricguard.operators import metrics as M
 from lyricguard.operators import models as MD
 from lyricguard.operators import sampling as S
-from lyricguard.plans.corpus_jobs import stored_corpus
+from lyricguard.operators.corpus import MIN_WORDS
+from lyricguard.operators.encoding import TextEncoder, described, with_vectors
+from lyricguard.operators.minibatch import MiniBatchNetwork
+from lyricguard.plans.corpus_jobs import RAW_TABLE, corpus_signature, stored_corpus
+from lyricguard.plans.inference_jobs import DEFAULT_SENTENCE_ENCODER, DEFAULT_TOKEN_ENCODER
+from lyricguard.sources.files import exists, write_small_file
+from lyricguard.sources.run_log import log_run, logged_runs
 from lyricguard.sources.sinks import materialize, staged_table, write_records
-from lyricguard.sources.tables import read_table
+from lyricguard.sources.tables import read_table, spread
 from lyricguard.sources.workspace import job_dir
 
 PREDICTION_COLUMNS = ("song_id", "label", "prediction", "score")
+MAIN_MODELS = ("word2vec_mlp", "sentence_encoder_mlp", "token_encoder_mlp")
 
 
 @dataclass
@@ -52,6 +63,30 @@ def _metrics_record(predictions: DataFrame, model: str, params: dict, watch: Sto
     return record
 
 
+def _record_run(spark: SparkSession, source_dir: str, out: str, record: dict) -> None:
+    """Replace the job's metrics file and its record in the run log."""
+    write_records(spark, record, f"{out}/metrics")
+    log_run(spark, source_dir, record["model"], record | {"test_rows": record["n_test"]})
+
+
+def _model_path(spark: SparkSession, source_dir: str, out: str) -> str:
+    return f"{out}/models/{corpus_signature(spark, source_dir)}"
+
+
+def _save_model(model: PipelineModel, path: str) -> None:
+    """Save a pipeline, replacing an earlier one; a marker tells a whole model from a stopped save."""
+    model.write().overwrite().save(path)
+    write_small_file(SparkSession.active(), f"{path}/_COMPLETE", "")
+
+
+def _saved_model(spark: SparkSession, source_dir: str, out: str, train) -> PipelineModel:
+    """The model that ``train`` saved for the present songs; it runs first where there is none."""
+    path = _model_path(spark, source_dir, out)
+    if not exists(spark, f"{path}/_COMPLETE"):
+        train()
+    return PipelineModel.load(path)
+
+
 def _store_predictions(predictions: DataFrame, out: str) -> DataFrame:
     return materialize(predictions.select(*PREDICTION_COLUMNS), f"{out}/predictions")
 
@@ -82,29 +117,30 @@ def _classifier(name: str, data: DataFrame):
     return MD.tfidf_classifier(name)
 
 
-def _fit_tfidf_model(name: str, train_f: DataFrame, test_f: DataFrame, out: str):
-    watch = Stopwatch()
+def _fit_tfidf_model(name: str, train_f: DataFrame, test_f: DataFrame, out: str, watch: Stopwatch):
     model = _classifier(name, train_f).fit(train_f)
     watch.mark("train")
     scored = MD.predict_with_score(model, test_f, margin=name in MD.MARGIN_MODELS)
     stored = _store_predictions(scored, out)
     watch.mark("infer")
-    return model, stored, watch
+    return model, stored
 
 
 def _tfidf_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     out = job_dir(spark, source_dir, f"tfidf_{name}")
+    watch = Stopwatch()
     train_f, test_f = _tfidf_split(spark, source_dir)
+    watch.mark("features")
     if name in MD.GRADIENT_MODELS:
         train_f = MD.for_iterative_fit(train_f)
     else:
         train_f = train_f.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model, stored, watch = _fit_tfidf_model(name, train_f, test_f, out)
+        model, stored = _fit_tfidf_model(name, train_f, test_f, out, watch)
     finally:
         train_f.unpersist()
     params = {k.name: v for k, v in model.extractParamMap().items() if isinstance(v, (int, float, str, bool))}
-    write_records(spark, _metrics_record(stored, name, params, watch), f"{out}/metrics")
+    _record_run(spark, source_dir, out, _metrics_record(stored, name, params, watch))
     return stored
 
 
@@ -175,30 +211,25 @@ def word2vec_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     test = corpus.where(F.col("split") == "test")
     watch = Stopwatch()
+    train_rows = train.count()
     try:
         model = MD.word2vec_mlp_pipeline().fit(train)
     finally:
         train.unpersist()
     watch.mark("train")
-    model.write().overwrite().save(f"{out}/model")
+    _save_model(model, _model_path(spark, source_dir, out))
     stored = _store_predictions(MD.predict_with_score(model, test), out)
     watch.mark("infer")
-    params = {"layers": MD.W2V_MLP_LAYERS, "vector_size": FT.W2V_SIZE, "min_count": FT.W2V_MIN_COUNT,
+    params = {"train_rows": train_rows, "layers": MD.W2V_MLP_LAYERS, "vector_size": FT.W2V_SIZE, "min_count": FT.W2V_MIN_COUNT,
               "window": FT.W2V_WINDOW, "max_iter": MD.MLP_MAX_ITER, "block_size": MD.MLP_BLOCK_SIZE, "seed": MD.SEED}
-    write_records(spark, _metrics_record(stored, "word2vec_mlp", params, watch), f"{out}/metrics")
+    _record_run(spark, source_dir, out, _metrics_record(stored, "word2vec_mlp", params, watch))
     return stored
 
 
 def reload_model_and_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload the saved main model (training it first if absent) and rescore the test split from text."""
     out = _w2v_paths(spark, source_dir)
-    try:
-        model = PipelineModel.load(f"{out}/model")
-    except Exception as exc:  # no saved model yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "Input path" not in str(exc):
-            raise
-        word2vec_mlp_training(spark, source_dir)
-        model = PipelineModel.load(f"{out}/model")
+    model = _saved_model(spark, source_dir, out, lambda: word2vec_mlp_training(spark, source_dir))
     test = stored_corpus(spark, source_dir, "test")
     return MD.predict_with_score(model, test).select(*PREDICTION_COLUMNS)
 
@@ -229,41 +260,113 @@ def pooled_vectors_for_training(spark: SparkSession, source_dir: str) -> DataFra
         _encoder_outputs(spark, source_dir)
         .where(F.col("encoder") == E.TOKEN_BERT)
         .select("song_id", "encoded_at", E.mean_pool("annotations").alias("embedding"))
-        .where(F.col("embedding").isNull() | E.is_finite())
     )
-    latest = E.latest_vectors(pooled, "embedding").where(E.has_dim("embedding"))
+    latest = E.latest_vectors(pooled, "embedding").where(E.has_dim("embedding") & E.is_finite())
     corpus = stored_corpus(spark, source_dir).select("song_id", "split", "label")
     return corpus.join(latest, on="song_id", how="inner")
 
 
-def _mlp_on_vectors(spark: SparkSession, vectors: DataFrame, out: str, model_name: str) -> DataFrame:
-    """Stage the vectors, fit the perceptron on train, store test predictions, drop the stage."""
-    watch = Stopwatch()
+def _mlp_on_vectors(spark: SparkSession, source_dir: str, vectors: DataFrame, out: str, model_name: str, loader=None,
+                    watch: Stopwatch | None = None) -> DataFrame:
+    """Stage the vectors, fit the perceptron on train, store test predictions, drop the stage.
+
+    With the ``loader`` that made the vectors, the saved model starts with the
+    encoder and takes text.
+    """
+    watch = watch or Stopwatch()
     with staged_table(vectors, out) as stored:
         watch.mark("embed")
         data = MD.with_label_value(E.filter_embedding_dim(stored).select("*", E.to_feature_vector("embedding")))
         train = MD.for_iterative_fit(data.where(F.col("split") == "train"), MD.ROWS_PER_MLP_PARTITION)
         test = data.where(F.col("split") == "test")
         try:
-            if train.isEmpty():
+            train_rows = train.count()
+            if not train_rows:
                 raise ValueError(f"{model_name}: no train songs have a usable vector")
             dim = len(train.select("embedding").first()["embedding"])
             model = MD.embedding_mlp(dim).fit(train)
         finally:
             train.unpersist()
         watch.mark("train")
-        model.write().overwrite().save(f"{out}/model")
+        stages = ([TextEncoder(encoder=described(loader))] if loader else []) + [model]
+        _save_model(PipelineModel(stages), _model_path(spark, source_dir, out))
         preds = _store_predictions(MD.predict_with_score(model, test), out)
         watch.mark("infer")
-    params = {"layers": [dim, *MD.EMBEDDING_MLP_HIDDEN, 2], "max_iter": MD.MLP_MAX_ITER, "block_size": MD.MLP_BLOCK_SIZE}
-    write_records(spark, _metrics_record(preds, model_name, params, watch), f"{out}/metrics")
+    params = {"train_rows": train_rows, "layers": [dim, *MD.EMBEDDING_MLP_HIDDEN, 2], "max_iter": MD.MLP_MAX_ITER,
+              "block_size": MD.MLP_BLOCK_SIZE}
+    _record_run(spark, source_dir, out, _metrics_record(preds, model_name, params, watch))
     return preds
 
 
+def _encoder_job_dir(spark: SparkSession, source_dir: str, name: str, loader) -> str:
+    """A folder per encoder, so that no model is taken for another's."""
+    return f"{job_dir(spark, source_dir, name)}/{hashlib.sha256(described(loader).encode()).hexdigest()[:12]}"
+
+
+def encode_and_train_mlp(
+    spark: SparkSession, source_dir: str, loader=DEFAULT_SENTENCE_ENCODER, name: str = "sentence_encoder_mlp"
+) -> DataFrame:
+    """Encode every corpus song, train the perceptron on the vectors and score the test split.
+
+    Texts that any job has encoded before with the same encoder are not encoded
+    again.
+    """
+    watch = Stopwatch()
+    vectors = with_vectors(stored_corpus(spark, source_dir), loader).select("song_id", "split", "label", "embedding")
+    return _mlp_on_vectors(spark, source_dir, vectors, _encoder_job_dir(spark, source_dir, name, loader), name, loader, watch)
+
+
+def encoder_model(spark: SparkSession, source_dir: str, loader=DEFAULT_SENTENCE_ENCODER) -> PipelineModel:
+    """The saved text-to-prediction pipeline of :func:`encode_and_train_mlp`, trained first if absent."""
+    out = _encoder_job_dir(spark, source_dir, "sentence_encoder_mlp", loader)
+    return _saved_model(spark, source_dir, out, lambda: encode_and_train_mlp(spark, source_dir, loader))
+
+
+def reload_encoder_model_and_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the saved sentence-encoder model and rescore the test split, encoding its text anew."""
+    test = spread(stored_corpus(spark, source_dir, "test"))
+    return MD.predict_with_score(encoder_model(spark, source_dir), test).select(*PREDICTION_COLUMNS)
+
+
+def label_unlabelled_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A predicted label for every song whose own label is missing or unknown.
+
+    Each distinct cleaned text is scored once by the saved sentence-encoder model;
+    all songs with that text get the result.
+    """
+    raw = read_table(spark, source_dir, RAW_TABLE, ["song_id", "text", "Explicit"], spread_out=True)
+    songs = (
+        raw.where(F.col("text").isNotNull() & normalize_label("Explicit").isNull())
+        .select("song_id", clean_text("text").alias("text"))
+        .distinct()
+        .withColumn("text_digest", F.sha2("text", 256))
+    )
+    with staged_table(songs, job_dir(spark, source_dir, "unlabelled_songs")) as stored:
+        texts = stored.where(word_count("text") >= MIN_WORDS).dropDuplicates(["text_digest"]).select("text_digest", "text")
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        scored = MD.predict_with_score(encoder_model(spark, source_dir), texts.repartition(tasks))
+        labelled = stored.select("song_id", "text_digest").join(scored, "text_digest")
+        return materialize(
+            labelled.select("song_id", "prediction", "score"), job_dir(spark, source_dir, "predicted_labels")
+        )
+
+
+def main_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the word-vector, sentence-encoder and token-encoder models and compare their logged records."""
+    word2vec_mlp_training(spark, source_dir)
+    encode_and_train_mlp(spark, source_dir)
+    encode_and_train_mlp(spark, source_dir, DEFAULT_TOKEN_ENCODER, "token_encoder_mlp")
+    return logged_runs(spark, source_dir).where(F.col("run").isin(*MAIN_MODELS)).select(
+        "model", "train_rows", "test_rows", "f1_weighted", "f1_macro", "f1_explicit", "accuracy", "auc_roc", "total_time_s"
+    )
+
+
 def embedding_mlp_training(spark: SparkSession, source_dir: str, encoder: str = E.SENTENCE_USE) -> DataFrame:
     """Perceptron on stored sentence-encoder vectors (``sentence_use`` or ``sentence_bert``)."""
     out = job_dir(spark, source_dir, f"embedding_mlp_{encoder}")
-    return _mlp_on_vectors(spark, sentence_vectors_for_training(spark, source_dir, encoder), out, f"{encoder}_mlp")
+    return _mlp_on_vectors(
+        spark, source_dir, sentence_vectors_for_training(spark, source_dir, encoder), out, f"{encoder}_mlp"
+    )
 
 
 def sentence_bert_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,40 +377,38 @@ def sentence_bert_mlp_training(spark: SparkSession, source_dir: str) -> DataFram
 def pooled_token_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Perceptron on mean-pooled token-encoder vectors."""
     out = job_dir(spark, source_dir, "pooled_token_mlp")
-    return _mlp_on_vectors(spark, pooled_vectors_for_training(spark, source_dir), out, "token_bert_mlp")
+    return _mlp_on_vectors(spark, source_dir, pooled_vectors_for_training(spark, source_dir), out, "token_bert_mlp")
 
 
-def sampled_classifier_outputs(spark: SparkSession, source_dir: str, encoder: str = E.SENTENCE_USE) -> DataFrame:
-    """String class outputs ('0'/'1') of the classifier trained on a 2.52% train sample.
+def sampled_classifier_outputs(spark: SparkSession, source_dir: str, loader=DEFAULT_SENTENCE_ENCODER) -> DataFrame:
+    """String class outputs ('0'/'1') of a network trained on a 2.52% sample of the train split.
 
-    The sample draws the same rows as the stratified train sample.  When the
-    sample is empty nothing can be fitted and every song gets class '0';
-    with one class in the sample every song gets that class.  The metrics
-    record notes the fraction and whether a network was fitted.
+    The sample draws the same rows as the stratified train sample.  The sampled
+    songs and the whole test split are encoded from their text.  The classes are
+    fixed, so a sample with one class only can be fitted as well; with an empty
+    sample every song gets class '0'.
     """
     out = job_dir(spark, source_dir, "sampled_classifier")
     watch = Stopwatch()
-    vectors = materialize(sentence_vectors_for_training(spark, source_dir, encoder), f"{out}/vectors")
-    data = vectors.select("*", E.to_feature_vector("embedding")).withColumn("label_str", F.col("label").cast("string"))
-    sample = S.stratified_sample(data.where(F.col("split") == "train"), S.SAMPLED_CLASSIFIER_FRACTION)
-    test = data.where(F.col("split") == "test")
-    classes = sorted(r["label_str"] for r in sample.select("label_str").distinct().collect())
-    fitted = len(classes) >= 2
-    if fitted:
-        dim = len(sample.select("embedding").first()["embedding"])
-        model = MD.sampled_classifier_pipeline(dim, len(classes)).fit(sample)
-        outputs = MD.to_class_strings(model, model.transform(test))
-    else:
-        outputs = test.withColumn("category", F.lit(classes[0] if classes else "0"))
-    watch.mark("train")
-    decided = D.decode_class_label(outputs, "category").select(
-        "song_id", "label", "prediction_str", "prediction", "score"
-    )
-    stored = materialize(decided, f"{out}/predictions")
+    corpus = stored_corpus(spark, source_dir)
+    sample = S.stratified_sample(corpus.where("split = 'train'"), S.SAMPLED_CLASSIFIER_FRACTION)
+    wanted = sample.unionByName(corpus.where("split = 'test'"))
+    with staged_table(with_vectors(wanted, loader).select("song_id", "split", "label", "embedding"), out) as vectors:
+        watch.mark("embed")
+        network = MiniBatchNetwork((E.EMBEDDING_DIM, *MD.SAMPLED_HIDDEN, len(MD.CLASSES)))
+        weights = network.fit(vectors.where("split = 'train'"))
+        watch.mark("train")
+        test = vectors.where("split = 'test'")
+        place = F.lit(0) if weights is None else network.predicted(weights, F.col("embedding"))
+        outputs = test.withColumn("category", F.element_at(F.array(*map(F.lit, MD.CLASSES)), place + 1))
+        decided = D.decode_class_label(outputs, "category").select(
+            "song_id", "label", "prediction_str", "prediction", "score"
+        )
+        stored = materialize(decided, f"{out}/predictions")
     watch.mark("infer")
-    params = {"sample_fraction": S.SAMPLED_CLASSIFIER_FRACTION, "classes": classes, "fitted": fitted,
-              "encoder": encoder}
-    write_records(spark, _metrics_record(stored, "sampled_embedding_classifier", params, watch), f"{out}/metrics")
+    params = {"sample_fraction": S.SAMPLED_CLASSIFIER_FRACTION, "classes": MD.CLASSES, "fitted": weights is not None,
+              "encoder": described(loader)}
+    _record_run(spark, source_dir, out, _metrics_record(stored, "sampled_embedding_classifier", params, watch))
     return stored
 
 

@@ -78,20 +78,3 @@ def test_boosted_trees_on_informative_buckets_decide_alike(spark):
     joined = full.join(narrow, "song_id")
     assert joined.count() == test.count()
     assert joined.where((F.col("prediction") != F.col("p2")) | (F.abs(F.col("score") - F.col("s2")) > 1e-9)).count() == 0
-
-
-def test_sampled_classifier_trains_on_string_classes(spark):
-    from pyspark.ml.functions import array_to_vector
-
-    from lyricguard.operators.decisions import decode_class_label
-
-    rng = random.Random(4)
-    rows = [(i, str(i % 2), [float(i % 2) + rng.random() * 0.1 for _ in range(8)]) for i in range(60)]
-    df = spark.createDataFrame(rows, "song_id long, label_str string, embedding array<float>")
-    df = df.withColumn("features", array_to_vector("embedding"))
-    model = MD.sampled_classifier_pipeline(8, 2).fit(df)
-    assert MD.class_names(model) == ["0", "1"]
-    out = decode_class_label(MD.to_class_strings(model, model.transform(df)), "category").collect()
-    assert len(out) == 60
-    assert all(r["prediction_str"] in ("0", "1") for r in out)
-    assert all(r["score"] == r["prediction"] == float(r["prediction_str"]) for r in out)
