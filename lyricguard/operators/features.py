@@ -9,19 +9,20 @@ is measured small and splits when a common term skews a partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, Word2Vec, Word2VecModel
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from lyricguard.operators.word_vectors import SkipGram
 
 NUM_HASH_BUCKETS = 20000
 MIN_DOC_FREQ = 5
 W2V_SIZE = 128
 W2V_MIN_COUNT = 10
 W2V_WINDOW = 5
-W2V_ITERATIONS = 1
-W2V_PARTITIONS = 4
 SEED = 42
 
 
@@ -40,15 +41,36 @@ def tokenize(df: DataFrame, input_col: str = "text") -> DataFrame:
     return df
 
 
-def token_rows(docs: DataFrame, key_col: str = "song_id", text_col: str = "text") -> DataFrame:
-    """(key, pos, token): one row per white-space token of each document, in order.
+def token_rows(
+    docs: DataFrame, key_col: str = "song_id", text_col: str = "text", keep: Sequence[str] = (), distinct: bool = False
+) -> DataFrame:
+    """(key, kept columns, pos, token): one row per white-space token of each document, in order.
 
-    The long form some encoders take as input; empty tokens are skipped.
+    The long form some encoders take as input; empty tokens are skipped.  With
+    ``distinct``, each word of a document has one row and ``pos`` numbers these.
     """
     tokens = F.split(F.lower(F.col(text_col)), r"\s")
-    return (
-        docs.select(key_col, F.posexplode(tokens).alias("pos", "token"))
-        .where(F.col("token") != "")
+    if distinct:
+        tokens = F.array_distinct(tokens)
+    # The outer form, as for other tokens below.
+    rows = docs.select(key_col, *keep, F.posexplode_outer(tokens).alias("pos", "token"))
+    return rows.where(F.col("token").isNotNull() & (F.col("token") != ""))
+
+
+def word_association(corpus: DataFrame) -> DataFrame:
+    """How many explicit and clean documents use each word, and how far it raises the explicit share.
+
+    (word, n_explicit, n_clean, n_occurrences, explicit_share, lift).  Documents
+    and occurrences are counted apart, both combined before the shuffle.
+    """
+    documents = token_rows(corpus, keep=["label"], distinct=True).groupBy(F.col("token").alias("word")).agg(
+        F.count_if(F.col("label") == 1).alias("n_explicit"), F.count_if(F.col("label") == 0).alias("n_clean")
+    )
+    occurrences = token_rows(corpus).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n_occurrences"))
+    overall = corpus.select(F.avg((F.col("label") == 1).cast("double"))).scalar()
+    share = F.col("n_explicit") / (F.col("n_explicit") + F.col("n_clean"))
+    return documents.join(occurrences, "word").select(
+        "word", "n_explicit", "n_clean", "n_occurrences", share.alias("explicit_share"), F.try_divide(share, overall).alias("lift")
     )
 
 
@@ -116,30 +138,12 @@ def fit_tfidf(train: DataFrame, num_features: int = NUM_HASH_BUCKETS, min_doc_fr
     return Pipeline(stages=token_stages() + hashed_tfidf_stages(num_features, min_doc_freq)).fit(train)
 
 
-_SPARSE = T.StructType(
-    [
-        T.StructField("v", T.StructType(
-            [
-                T.StructField("type", T.ByteType()),
-                T.StructField("size", T.IntegerType()),
-                T.StructField("indices", T.ArrayType(T.IntegerType())),
-                T.StructField("values", T.ArrayType(T.DoubleType())),
-            ]
-        ))
-    ]
-)
-
-
 def vector_entries(vector_col: str) -> Column:
-    """The stored entries of an ML vector as array<struct<index int, value double>>.
-
-    Goes through the vector's JSON form, so it stays on the JVM.  Dense
-    vectors list every position.
-    """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE).getField("v")
-    dense_index = F.sequence(F.lit(0), F.size(parsed.getField("values")) - 1)
-    indices = F.when(parsed.getField("type") == 0, parsed.getField("indices")).otherwise(dense_index)
-    return F.arrays_zip(indices.alias("index"), parsed.getField("values").alias("value"))
+    """The stored entries of an ML vector as array<struct<index int, value double>>; dense vectors list every position."""
+    parts = F.unwrap_udt(vector_col)
+    dense_index = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
+    indices = F.when(parts["type"] == 0, parts["indices"]).otherwise(dense_index)
+    return F.arrays_zip(indices.alias("index"), parts["values"].alias("value"))
 
 
 def hashed_tfidf_rows(model: PipelineModel, docs: DataFrame, key_col: str = "song_id") -> DataFrame:
@@ -173,22 +177,8 @@ def word2vec_vocabulary(train_tokens: DataFrame, min_count: int = W2V_MIN_COUNT)
     )
 
 
-def word2vec_estimator(input_col: str = "filtered_words", output_col: str = "features") -> Word2Vec:
-    """128-d skip-gram word vectors: min count 10, window 5, one iteration, seed 42."""
-    return Word2Vec(
-        vectorSize=W2V_SIZE,
-        minCount=W2V_MIN_COUNT,
-        windowSize=W2V_WINDOW,
-        maxIter=W2V_ITERATIONS,
-        numPartitions=W2V_PARTITIONS,
-        seed=SEED,
-        inputCol=input_col,
-        outputCol=output_col,
+def word2vec_estimator(input_col: str = "filtered_words", output_col: str = "features") -> SkipGram:
+    """128-d skip-gram word vectors: min count 10, window 5, one pass, seed 42."""
+    return SkipGram(
+        inputCol=input_col, outputCol=output_col, size=W2V_SIZE, min_count=W2V_MIN_COUNT, window=W2V_WINDOW, seed=SEED
     )
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    """(word, vector array<double>) of a fitted Word2Vec model."""
-    from pyspark.ml.functions import vector_to_array
-
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

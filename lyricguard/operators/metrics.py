@@ -213,6 +213,66 @@ def auc_binned(
     return approx.where(close).select(*group_cols, "auc_roc").unionByName(exact.select(*group_cols, "auc_roc"))
 
 
+def score_ranges(
+    df: DataFrame, group_cols: Sequence[str], label_col: str = "label", prediction_col: str = "prediction", score_col: str = "score"
+) -> DataFrame:
+    """Counts per group and distinct score, cut into ordered ranges of scores numbered by ``chunk``.
+
+    Store the result before it is used twice: the cuts come from a sample and
+    may differ from one run to the next.
+    """
+    score = F.col(score_col).cast("double")
+    explicit, called = F.col(label_col) == 1, F.col(prediction_col) == 1.0
+    counts = df.where(score.isNotNull() & ~F.isnan(score)).groupBy(*group_cols, score.alias("score")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(explicit).alias("pos"),
+        F.count_if(called).alias("called"),
+        F.count_if(explicit & called).alias("called_pos"),
+    )
+    return counts.repartitionByRange(*group_cols, "score").withColumn("chunk", F.spark_partition_id())
+
+
+def best_thresholds(ranges: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Per group the score from which on calling rows explicit gives the best F1; of ties the highest.
+
+    ``ranges`` comes from :func:`score_ranges`.  Each task counts down the scores
+    of one range, starting from the counts of all higher ranges.  With it come
+    precision and recall there and the F1 of the stored predictions; all are null
+    for a group without explicit rows.
+    """
+    higher = Window.partitionBy(*group_cols).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*group_cols)
+    chunks = ranges.groupBy(*group_cols, "chunk").agg(*(F.sum(c).alias(c) for c in ("n", "pos", "called", "called_pos")))
+    chunks = chunks.select(
+        *group_cols,
+        "chunk",
+        *(F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(f"{c}_above") for c in ("n", "pos")),
+        *(F.sum(c).over(whole).alias(f"{c}_all") for c in ("n", "pos", "called", "called_pos")),
+    )
+    down = Window.partitionBy(*group_cols, "chunk").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    picked, tp = (F.col(f"{c}_above") + F.sum(c).over(down) for c in ("n", "pos"))
+    rows = ranges.join(chunks, [*group_cols, "chunk"]).withColumns({"picked": picked, "tp": tp})
+    some = F.col("pos_all") > 0
+    # 2 tp + fp + fn is all that is picked and all that is explicit.
+    f1 = 2 * F.col("tp") / (F.col("picked") + F.col("pos_all"))
+    best = rows.groupBy(*group_cols).agg(
+        F.max("n_all").alias("n_scored"),
+        F.max(
+            F.when(
+                some,
+                F.struct(
+                    f1.alias("f1"),
+                    F.col("score").alias("threshold"),
+                    (F.col("tp") / F.col("picked")).alias("precision"),
+                    (F.col("tp") / F.col("pos_all")).alias("recall"),
+                    (2 * F.col("called_pos_all") / (F.col("called_all") + F.col("pos_all"))).alias("f1_as_predicted"),
+                ),
+            )
+        ).alias("best"),
+    )
+    return best.select(*group_cols, "n_scored", *(f"best.{c}" for c in ("threshold", "precision", "recall", "f1", "f1_as_predicted")))
+
+
 def evaluate(
     df: DataFrame,
     group_cols: Sequence[str] = (),

@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from lyricguard.operators import decisions as D
 from lyricguard.operators import metrics as M
-from lyricguard.sources.sinks import export_preview, read_preview, write_partitions, write_records
+from lyricguard.sources.keyed_table import VERSION, KeyedTable
+from lyricguard.sources.run_log import latest
+from lyricguard.sources.sinks import export_preview, materialize, read_preview, staged_table, write_partitions, write_records
 from lyricguard.sources.tables import read_table
 from lyricguard.sources.workspace import job_dir
 
@@ -72,16 +74,23 @@ def auc_roc_binned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eight metrics per run, stored as a JSON-lines table of one record per run.
+    """The eight metrics per run, stored as one record per run.
 
-    A rerun replaces the table.  Records are not partitioned by run: runs
-    are many and small, and one folder per run would flood the file system.
+    A run replaces its own earlier record; those of runs that are not evaluated
+    this time stay.
     """
     metrics = M.evaluate(run_predictions(spark, source_dir), ["run_id", "model"])
     metrics = metrics.select("run_id", "model", "n_rows", *M.METRIC_COLUMNS)
-    out = job_dir(spark, source_dir, "run_metrics")
-    metrics.write.mode("overwrite").json(out)
-    return spark.read.schema(metrics.schema).json(out)
+    records = KeyedTable(spark, job_dir(spark, source_dir, "run_metrics"), "run_id", metrics.schema, latest)
+    version = records.merge(metrics, "evaluation", records.version)
+    return records.read().where(F.col(VERSION) == version).drop(VERSION)
+
+
+def best_explicit_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The score threshold with the best F1 for explicit songs per run, beside the F1 of its own predictions."""
+    out = job_dir(spark, source_dir, "thresholds")
+    with staged_table(M.score_ranges(run_predictions(spark, source_dir), ["run_id"]), out) as ranges:
+        return materialize(M.best_thresholds(ranges, ["run_id"]), f"{out}/best")
 
 
 def classification_report_per_run(spark: SparkSession, source_dir: str) -> DataFrame:

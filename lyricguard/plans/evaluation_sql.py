@@ -206,3 +206,28 @@ SELECT song_id, label, prediction, prediction_str, trigger_label, score
 FROM d WHERE model = 'toxic_categories'
 ORDER BY song_id, scored_at LIMIT 1
 """
+
+BEST_EXPLICIT_THRESHOLD_SQL = """
+WITH p AS (
+    SELECT DISTINCT run_id, song_id, label, prediction, score FROM run_predictions
+    WHERE score IS NOT NULL AND NOT isnan(score)
+),
+runs AS (
+    SELECT run_id, count(*) AS n_scored, sum(label) AS positives, sum(prediction) AS called, sum(label * prediction) AS hits
+    FROM p GROUP BY run_id
+),
+cuts AS (
+    SELECT t.run_id, t.score AS threshold, count(*) AS picked, sum(p.label) AS tp
+    FROM (SELECT DISTINCT run_id, score FROM p) t JOIN p ON p.run_id = t.run_id AND p.score >= t.score
+    GROUP BY t.run_id, t.score
+),
+best AS (
+    SELECT cuts.*, row_number() OVER (
+        PARTITION BY run_id ORDER BY 2 * tp / (picked + positives) DESC, threshold DESC) AS place
+    FROM cuts JOIN runs USING (run_id) WHERE positives > 0
+)
+SELECT run_id, n_scored, threshold, tp / picked AS precision, tp / positives AS recall,
+       2 * tp / (picked + positives) AS f1,
+       CASE WHEN positives > 0 THEN 2 * hits / (called + positives) END AS f1_as_predicted
+FROM runs LEFT JOIN (SELECT * FROM best WHERE place = 1) USING (run_id)
+"""

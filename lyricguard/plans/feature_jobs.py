@@ -63,6 +63,11 @@ def tfidf_document_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return FT.tfidf_weights(tokens, idf)
 
 
+def explicit_word_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words that set explicit lyrics apart, over the whole corpus."""
+    return FT.word_association(stored_corpus(spark, source_dir))
+
+
 def hashed_tfidf_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """20,000-bucket hashed TF-IDF entries per document, IDF fitted on train."""
     corpus = stored_corpus(spark, source_dir)
@@ -89,7 +94,7 @@ def _word2vec(spark: SparkSession, source_dir: str):
 def word2vec_word_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """One learned 128-d vector per vocabulary word of the train split."""
     model, _ = _word2vec(spark, source_dir)
-    return FT.word_vectors(model)
+    return model.vectors().select("word", "vector")
 
 
 def word2vec_document_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -168,3 +168,16 @@ SELECT g.encoder, g.split, g.label,
         WHERE u.encoder = g.encoder AND c.split = g.split AND c.label = g.label)::BIGINT AS n_with_vector
 FROM grid g
 """
+
+EXPLICIT_WORD_ASSOCIATION_SQL = f"""
+WITH {corpus_ctes()},
+w AS (SELECT song_id, label, unnest(string_split(text, ' ')) AS word FROM corpus),
+per_word AS (
+    SELECT word, count(DISTINCT song_id) FILTER (WHERE label = 1) AS n_explicit,
+           count(DISTINCT song_id) FILTER (WHERE label = 0) AS n_clean, count(*) AS n_occurrences
+    FROM w GROUP BY word
+)
+SELECT word, n_explicit, n_clean, n_occurrences, n_explicit / (n_explicit + n_clean) AS explicit_share,
+       n_explicit / (n_explicit + n_clean) / nullif((SELECT avg(label) FROM corpus), 0) AS lift
+FROM per_word
+"""

@@ -206,24 +206,26 @@ def word2vec_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main model: tokens, stop words, Word2Vec document means, [128, 64, 32, 2] perceptron."""
     out = _w2v_paths(spark, source_dir)
     corpus = stored_corpus(spark, source_dir)
-    train = MD.for_iterative_fit(
-        MD.with_label_value(corpus.where(F.col("split") == "train")), MD.ROWS_PER_MLP_PARTITION
-    )
-    test = corpus.where(F.col("split") == "test")
     watch = Stopwatch()
-    train_rows = train.count()
-    try:
-        model = MD.word2vec_mlp_pipeline().fit(train)
-    finally:
-        train.unpersist()
-    watch.mark("train")
-    _save_model(model, _model_path(spark, source_dir, out))
-    stored = _store_predictions(MD.predict_with_score(model, test), out)
+    tokens = PipelineModel(FT.token_stages())
+    words = FT.word2vec_estimator().fit(tokens.transform(corpus.where(F.col("split") == "train")))
+    documents = words.transform(tokens.transform(corpus)).select("song_id", "split", "label", "features")
+    with staged_table(MD.with_label_value(documents), out) as stored:
+        watch.mark("features")
+        train = MD.for_iterative_fit(stored.where(F.col("split") == "train"), MD.ROWS_PER_MLP_PARTITION)
+        try:
+            train_rows = train.count()
+            network = MD.mlp(MD.W2V_MLP_LAYERS).fit(train)
+        finally:
+            train.unpersist()
+        watch.mark("train")
+        _save_model(PipelineModel([tokens, words, network]), _model_path(spark, source_dir, out))
+        preds = _store_predictions(MD.predict_with_score(network, stored.where(F.col("split") == "test")), out)
     watch.mark("infer")
     params = {"train_rows": train_rows, "layers": MD.W2V_MLP_LAYERS, "vector_size": FT.W2V_SIZE, "min_count": FT.W2V_MIN_COUNT,
               "window": FT.W2V_WINDOW, "max_iter": MD.MLP_MAX_ITER, "block_size": MD.MLP_BLOCK_SIZE, "seed": MD.SEED}
-    _record_run(spark, source_dir, out, _metrics_record(stored, "word2vec_mlp", params, watch))
-    return stored
+    _record_run(spark, source_dir, out, _metrics_record(preds, "word2vec_mlp", params, watch))
+    return preds
 
 
 def reload_model_and_rescore(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (J.weighted_metrics, S.WEIGHTED_METRICS_SQL),
     (J.auc_roc_exact, S.AUC_ROC_EXACT_SQL),
     (J.evaluate_runs, S.EVALUATE_RUNS_SQL),
+    (J.best_explicit_threshold, S.BEST_EXPLICIT_THRESHOLD_SQL),
     (J.classification_report_per_run, S.CLASSIFICATION_REPORT_PER_RUN_SQL),
     (J.decode_zero_shot, S.DECODE_ZERO_SHOT_SQL),
     (J.decode_toxicity, S.DECODE_TOXICITY_SQL),

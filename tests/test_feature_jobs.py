@@ -19,6 +19,7 @@ CASES = [
     (J.tokenize_and_filter_stopwords, S.TOKENIZE_AND_FILTER_STOPWORDS_SQL),
     (J.term_idf, S.TERM_IDF_SQL),
     (J.tfidf_document_weights, S.TFIDF_DOCUMENT_WEIGHTS_SQL),
+    (J.explicit_word_association, S.EXPLICIT_WORD_ASSOCIATION_SQL),
     (J.word2vec_vocabulary, S.WORD2VEC_VOCABULARY_SQL),
     (J.mean_pool_token_embeddings, S.MEAN_POOL_TOKEN_EMBEDDINGS_SQL),
     (J.extract_sentence_embeddings, S.EXTRACT_SENTENCE_EMBEDDINGS_SQL),

@@ -109,3 +109,25 @@ def test_binned_auc_falls_back_to_exact_for_crowded_scores(spark):
     assert abs(binned[2] - exact[2]) <= 0.01
     overall = M.auc_binned(df.where("g = 1")).collect()[0]["auc_roc"]
     assert abs(overall - exact[1]) < 1e-12
+
+
+def test_best_threshold_over_many_ranges(spark):
+    rng = random.Random(3)
+    rows = [(g, int(rng.random() < 0.3), float(rng.random() < 0.5), rng.choice([0.5, round(rng.random(), 2)])) for g in (0, 1, 1, 1) for _ in range(400)]
+    rows += [(2, 0, 0.0, 0.1), (3, 1, 1.0, None), (4, 1, 0.0, 0.3), (4, 0, 1.0, float("nan"))]
+    ranges = M.score_ranges(spark.createDataFrame(rows, SCHEMA).repartition(7), ["g"]).cache()
+    assert ranges.select("chunk").distinct().count() > 1 or ranges.count() < 300
+    got = {r["g"]: tuple(r)[1:] for r in M.best_thresholds(ranges, ["g"]).collect()}
+    assert got.keys() == {0, 1, 2, 4}
+    assert got[2] == (1, None, None, None, None, None)
+    for group in (0, 1, 4):
+        own = [r for r in rows if r[0] == group and r[3] is not None and r[3] == r[3]]
+        positives = sum(r[1] for r in own)
+
+        def f1(picked):
+            return 2 * sum(r[1] for r in picked) / (len(picked) + positives)
+
+        best, threshold = max((f1([r for r in own if r[3] >= t]), t) for t in {r[3] for r in own})
+        picked = [r for r in own if r[3] >= threshold]
+        hits = sum(r[1] for r in picked)
+        assert got[group] == (len(own), threshold, hits / len(picked), hits / positives, best, f1([r for r in own if r[2] == 1.0]))
