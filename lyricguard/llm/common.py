@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyricguard.functions.python_side import ship_package
+from lyricguard.sources.files import delete_folder
 from lyricguard.sources.workspace import checkpoint_dir
 
 
@@ -45,6 +46,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables stored for the steps of one job and deleted when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self.paths: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Like the function of this name, for a table that only later steps of the same job read."""
+        path = shared_path(df.sparkSession, name)
+        self.paths.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Delete the tables stored so far."""
+        while self.paths:
+            delete_folder(*self.paths.pop())
+
+
 def map_batches(
     df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:

@@ -6,21 +6,21 @@ digits are wildcards.  In a leaf, a token stays constant where most lines that
 agree on the other tokens have it too; any other token is a variable field, and
 so are tokens that too few lines have at that place.  Lines with the same
 constants share a template, and so do identical lines, whatever they consist of.
-All of this is counting, so a leaf may hold any number of lines, and leaves seen
-in too few documents are left out early.
+All of this is counting, so a leaf may hold any number of lines.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricguard.llm.common import map_batches, stored, table, text_bytes
+from lyricguard.llm.common import Scratch, map_batches, stored, table, text_bytes
 
 #: Documents with different texts in which a template recurs.
 LEAST_DOCUMENTS = 10
@@ -36,37 +36,35 @@ CONSTANT_SHARE = 0.6
 AGREEING_SHARE = 0.7
 
 DIGIT = re.compile(rb"\d")
-LINES = "doc_id long, text_key long, line_no int, leaf string, line string"
+LINES = "doc_id long, text_key long, line_no int, tokens int, whole_a long, whole_b long, line string"
 
 
-def parsed_lines(docs: DataFrame, with_line: bool, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per line of at least ``LEAST_TOKENS`` tokens with its leaf.
+def parsed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per line of at least ``LEAST_TOKENS`` tokens.
 
-    ``line`` has the tokens, joined by one space, or is null for leaves only;
-    then a leaf is listed once per document.
+    ``whole_a`` and ``whole_b`` are the digest of all its tokens; ``line`` has
+    the tokens, wildcards for those with digits, joined by one space.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                seen = set()
                 for line_no, line in enumerate(text.as_py().split(b"\n")):
-                    tokens = [b"<*>" if DIGIT.search(token) else token for token in line.split()]
+                    tokens = line.split()
                     if len(tokens) < LEAST_TOKENS:
                         continue
-                    leaf = b"%d %s" % (len(tokens), b" ".join(tokens[:LEADING_TOKENS]))
-                    if with_line:
-                        rows.append((doc, key, line_no, leaf, b" ".join(tokens)))
-                    elif leaf not in seen:
-                        seen.add(leaf)
-                        rows.append((doc, key, line_no, leaf, None))
+                    masked = whole = b" ".join(tokens)
+                    if DIGIT.search(whole):
+                        masked = b" ".join([b"<*>" if DIGIT.search(token) else token for token in tokens])
+                    digest = struct.unpack("<qq", hashlib.blake2b(whole, digest_size=16).digest())
+                    rows.append((doc, key, line_no, len(tokens), *digest, masked))
             if rows:
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-                columns[3:] = [column.cast(pa.string()) for column in columns[3:]]
+                columns[-1] = columns[-1].cast(pa.string())
                 yield pa.record_batch(columns, names=names)
 
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     names = [field.split()[0] for field in LINES.split(", ")]
     rows = docs.select(
         F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string")), text_bytes(text_col).alias("text")
@@ -74,116 +72,95 @@ def parsed_lines(docs: DataFrame, with_line: bool, id_col: str = "doc_id", text_
     return map_batches(rows, parse, LINES)
 
 
-def identical_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per line of at least ``LEAST_TOKENS`` tokens; its template is the digest of all its tokens."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                for line_no, line in enumerate(text.as_py().split(b"\n")):
-                    tokens = line.split()
-                    if len(tokens) >= LEAST_TOKENS:
-                        whole = hashlib.blake2b(b" ".join(tokens), digest_size=16).digest()
-                        halves = (int.from_bytes(half, "little", signed=True) for half in (whole[:8], whole[8:]))
-                        rows.append((doc, key, line_no, len(tokens), *halves))
-            if rows:
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-                yield pa.record_batch(columns, names=["doc_id", "text_key", "line_no", "tokens", "a", "b"])
+def leaf_tokens(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per constant-looking token of each line: ``pos`` and ``own_a``, the hash of leaf, place and token.
 
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-    rows = docs.select(
-        F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string")), text_bytes(text_col).alias("text")
+    A leaf is a number of tokens with the leading ones, so equal hashes are in the same leaf.
+    """
+    leaf = F.xxhash64("tokens", F.substring_index("line", " ", LEADING_TOKENS))
+    return (
+        lines.select(*columns, leaf.alias("leaf"), F.posexplode(F.split("line", " ")).alias("pos", "token"))
+        .where("token != '<*>'")
+        .select(*columns, "pos", F.xxhash64("leaf", "pos", "token").alias("own_a"))
     )
-    lines = map_batches(rows, digest, "doc_id long, text_key long, line_no int, tokens int, a long, b long")
-    return lines.select("doc_id", "text_key", "line_no", F.struct(F.lit("").alias("leaf"), "a", "b", "tokens").alias("template"))
 
 
-def line_constants(each: DataFrame, least_lines: int) -> DataFrame:
-    """``line_key`` and ``template`` of the distinct lines in ``each`` that have enough constant tokens.
-
-    ``each`` has ``line_key``, ``leaf``, ``line`` and the number ``n`` of such lines.
-    """
-    length = F.substring_index("leaf", " ", 1).cast("int")
-    tokens = each.select("line_key", "leaf", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
-    tokens = tokens.where("token != '<*>'")
-    common = tokens.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_lines)
+def line_constants(lines: DataFrame, least_lines: int, scratch: Scratch) -> DataFrame:
+    """``line_key`` and ``template`` of the distinct lines in ``lines`` that have enough constant tokens."""
+    counted = leaf_tokens(lines).groupBy("own_a").agg(F.count("*").alias("lines"))
+    common = scratch.stored(counted.where(F.col("lines") >= least_lines).select("own_a"), "common-tokens")
+    each = lines.groupBy("line_key", "tokens", "line").agg(F.count("*").alias("n"))
     # Sets of tokens are told apart by the exclusive or of two hashes, so one token is easily taken out.
+    own_b = F.xxhash64("own_a", "pos")
     sets = (
-        tokens.join(common.drop("lines"), ["leaf", "pos", "token"])
-        .withColumns({"a": F.xxhash64("pos", "token"), "b": F.xxhash64("token", "pos")})
-        .groupBy("line_key", "leaf")
+        leaf_tokens(each, "line_key", "tokens", "n")
+        .join(common, "own_a")
+        .groupBy("line_key", "tokens", "n")
         .agg(
-            F.first("n").alias("n"),
-            F.bit_xor("a").alias("a"),
-            F.bit_xor("b").alias("b"),
-            F.collect_list(F.struct("pos", "a", "b")).alias("members"),
+            F.bit_xor("own_a").alias("a"),
+            F.bit_xor(own_b).alias("b"),
+            F.collect_list(F.struct("pos", "own_a")).alias("members"),
         )
         # One token less, as a line with another word in one place has.
-        .where(F.size("members") + 1 >= CONSTANT_SHARE * length)
+        .where(F.size("members") + 1 >= CONSTANT_SHARE * F.col("tokens"))
     )
-    sets = stored(sets, "common-tokens")
-    distinct = sets.groupBy("leaf", "a", "b").agg(F.sum("n").alias("lines"), F.first("members").alias("members"))
-    taken_out = distinct.select("leaf", "a", "b", "lines", F.inline("members").alias("pos", "own_a", "own_b")).select(
-        "leaf",
-        "a",
-        "b",
-        "lines",
-        "pos",
-        "own_a",
-        "own_b",
-        F.col("a").bitwiseXOR(F.col("own_a")).alias("rest_a"),
-        F.col("b").bitwiseXOR(F.col("own_b")).alias("rest_b"),
+    sets = scratch.stored(sets, "token-sets")
+    distinct = sets.groupBy("a", "b", "tokens").agg(F.sum("n").alias("lines"), F.first("members").alias("members"))
+    taken_out = distinct.select("a", "b", "tokens", "lines", F.inline("members").alias("pos", "own_a")).withColumns(
+        {
+            "own_b": own_b,
+            "rest_a": F.col("a").bitwiseXOR(F.col("own_a")),
+            "rest_b": F.col("b").bitwiseXOR(own_b),
+        }
     )
-    places = F.sequence(F.lit(0), length - 1)
+    places = F.sequence(F.lit(0), F.col("tokens") - 1)
     without = distinct.select(
-        "leaf",
+        "tokens",
         F.explode(F.array_except(places, F.col("members.pos"))).alias("pos"),
         F.col("a").alias("rest_a"),
         F.col("b").alias("rest_b"),
         "lines",
     )
-    rest = ["leaf", "pos", "rest_a", "rest_b"]
+    rest = ["tokens", "pos", "rest_a", "rest_b"]
     agreeing = taken_out.select(*rest, "lines").union(without.select(*rest, "lines"))
     agreeing = agreeing.groupBy(rest).agg(F.sum("lines").alias("agreeing"))
     constants = (
         taken_out.join(agreeing, rest)
         .where(F.col("lines") >= AGREEING_SHARE * F.col("agreeing"))
-        .groupBy("leaf", "a", "b")
+        .groupBy("a", "b", "tokens")
         .agg(F.bit_xor("own_a").alias("kept_a"), F.bit_xor("own_b").alias("kept_b"), F.count("*").alias("kept"))
-        .where(F.col("kept") >= CONSTANT_SHARE * length)
+        .where(F.col("kept") >= CONSTANT_SHARE * F.col("tokens"))
     )
-    template = F.struct("leaf", F.col("kept_a").alias("a"), F.col("kept_b").alias("b"), length.alias("tokens"))
-    return sets.join(constants, ["leaf", "a", "b"]).select("line_key", template.alias("template"))
+    template = F.struct(F.lit(False).alias("whole"), F.col("kept_a").alias("a"), F.col("kept_b").alias("b"), "tokens")
+    return sets.join(constants, ["a", "b", "tokens"]).select("line_key", template.alias("template"))
 
 
-def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, **columns: str) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, scratch: Scratch, least_documents: int = LEAST_DOCUMENTS, **columns: str
+) -> DataFrame:
     """``doc_id``, ``text_key`` and ``line_nos`` of the lines to drop.
 
     The document with the smallest id keeps its lines of a template, so nothing
     is lost altogether.  Copies of a text count as one document.  Identical lines
     need fewer documents the longer they are: chance does not repeat long ones.
     """
-    leaves = parsed_lines(docs, with_line=False, **columns).select("leaf", "text_key").distinct()
-    shared = leaves.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf")
-    lines = stored(
-        parsed_lines(docs, with_line=True, **columns)
-        .join(stored(shared, "shared-leaves"), "leaf", "left_semi")
-        .withColumn("line_key", F.struct(F.xxhash64("line"), F.hash("line"))),
-        "shared-lines",
+    lines = scratch.stored(parsed_lines(docs, **columns).withColumn("line_key", F.xxhash64("line")), "lines")
+    place = ["doc_id", "text_key", "line_no"]
+    templates = scratch.stored(line_constants(lines, least_documents, scratch), "line-templates")
+    whole = F.struct(F.lit(True).alias("whole"), F.col("whole_a").alias("a"), F.col("whole_b").alias("b"), "tokens")
+    found = lines.select(*place, whole.alias("template")).union(
+        lines.select(*place, "line_key").join(templates, "line_key").select(*place, "template")
     )
-    each = lines.groupBy("line_key", "leaf", "line").agg(F.count("*").alias("n"))
-    templates = line_constants(each, least_documents)
-    found = lines.join(templates, "line_key").select("doc_id", "text_key", "line_no", "template")
-    found = stored(found.union(identical_lines(docs, **columns)), "line-templates")
     by_length = F.greatest(F.lit(2), F.ceil(2 * LONG_LINE / F.col("template.tokens")))
-    needed = F.when(F.col("template.leaf") == "", F.least(F.lit(least_documents), by_length)).otherwise(least_documents)
-    recurring = (
+    needed = F.when(F.col("template.whole"), F.least(F.lit(least_documents), by_length)).otherwise(least_documents)
+    recurring = scratch.stored(
         found.groupBy("template", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template")
         .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "text_key")).alias("first"))
         .where(F.col("documents") >= needed)
+        .select("template", "first"),
+        "recurring-templates",
     )
     return (
         found.join(recurring, "template")
@@ -201,7 +178,10 @@ def drop_recurring_lines(
     Null and empty texts stay as they are.  Rows with the same id and text lose
     the same lines.  A text all of whose lines recur becomes empty.
     """
-    dropped = stored(recurring_lines(docs, least_documents, id_col=id_col, text_col=text_col), "dropped-lines").select(
+    with Scratch() as scratch:
+        recurring = recurring_lines(docs, scratch, least_documents, id_col=id_col, text_col=text_col)
+        dropped = stored(recurring, "dropped-lines")
+    dropped = dropped.select(
         F.col("doc_id").alias("_dropped_id"),
         F.col("text_key").alias("_dropped_key"),
         F.col("line_nos").alias("_dropped_lines"),
