@@ -14,6 +14,9 @@ from lyricguard.functions.python_side import ship_package
 from lyricguard.sources.files import delete_folder
 from lyricguard.sources.workspace import checkpoint_dir
 
+#: Setting by which Spark deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``, by any path Spark can read."""
@@ -35,15 +38,25 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; the shuffle files of the write are removed with it."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     The written table cuts the lineage: losing an executor later repeats only
     the reading.
     """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_and_read(df, shared_path(df.sparkSession, name))
 
 
 class Scratch:
@@ -62,8 +75,7 @@ class Scratch:
         """Like the function of this name, for a table that only later steps of the same job read."""
         path = shared_path(df.sparkSession, name)
         self.paths.append((df.sparkSession, path))
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return write_and_read(df, path)
 
     def discard(self) -> None:
         """Delete the tables stored so far."""
