@@ -73,7 +73,7 @@ def _model_path(spark: SparkSession, source_dir: str, out: str) -> str:
     return f"{out}/models/{corpus_signature(spark, source_dir)}"
 
 
-def _save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: PipelineModel, path: str) -> None:
     """Save a pipeline, replacing an earlier one; a marker tells a whole model from a stopped save."""
     model.write().overwrite().save(path)
     write_small_file(SparkSession.active(), f"{path}/_COMPLETE", "")
@@ -219,7 +219,7 @@ def word2vec_mlp_training(spark: SparkSession, source_dir: str) -> DataFrame:
         finally:
             train.unpersist()
         watch.mark("train")
-        _save_model(PipelineModel([tokens, words, network]), _model_path(spark, source_dir, out))
+        save_model(PipelineModel([tokens, words, network]), _model_path(spark, source_dir, out))
         preds = _store_predictions(MD.predict_with_score(network, stored.where(F.col("split") == "test")), out)
     watch.mark("infer")
     params = {"train_rows": train_rows, "layers": MD.W2V_MLP_LAYERS, "vector_size": FT.W2V_SIZE, "min_count": FT.W2V_MIN_COUNT,
@@ -291,7 +291,7 @@ def _mlp_on_vectors(spark: SparkSession, source_dir: str, vectors: DataFrame, ou
             train.unpersist()
         watch.mark("train")
         stages = ([TextEncoder(encoder=described(loader))] if loader else []) + [model]
-        _save_model(PipelineModel(stages), _model_path(spark, source_dir, out))
+        save_model(PipelineModel(stages), _model_path(spark, source_dir, out))
         preds = _store_predictions(MD.predict_with_score(model, test), out)
         watch.mark("infer")
     params = {"train_rows": train_rows, "layers": [dim, *MD.EMBEDDING_MLP_HIDDEN, 2], "max_iter": MD.MLP_MAX_ITER,
