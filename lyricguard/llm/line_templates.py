@@ -15,9 +15,10 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricguard.llm.common import Scratch, map_batches, stored, table, text_bytes
@@ -28,6 +29,8 @@ LEAST_DOCUMENTS = 10
 LONG_LINE = 50
 #: Leading tokens that are levels of the tree.
 LEADING_TOKENS = 1
+#: Parts of the tree whose tokens are counted one after the other, so that few are on disk at once.
+TREE_PARTS = 4
 #: Shorter lines are never dropped.
 LEAST_TOKENS = 3
 #: Share of a line's tokens that a template holds constant; tokens with digits never are.
@@ -72,39 +75,49 @@ def parsed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_batches(rows, parse, LINES)
 
 
-def leaf_tokens(lines: DataFrame, *columns: str) -> DataFrame:
-    """One row per constant-looking token of each line: ``pos`` and ``own_a``, the hash of leaf, place and token.
+def leaf() -> Column:
+    """The leaf of a line: its number of tokens with the leading ones."""
+    return F.xxhash64("tokens", F.substring_index("line", " ", LEADING_TOKENS))
 
-    A leaf is a number of tokens with the leading ones, so equal hashes are in the same leaf.
-    """
-    leaf = F.xxhash64("tokens", F.substring_index("line", " ", LEADING_TOKENS))
+
+def leaf_tokens(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per constant-looking token of each line: ``pos`` and ``own_a``, the hash of leaf, place and token."""
     return (
-        lines.select(*columns, leaf.alias("leaf"), F.posexplode(F.split("line", " ")).alias("pos", "token"))
+        lines.select(*columns, leaf().alias("leaf"), F.posexplode(F.split("line", " ")).alias("pos", "token"))
         .where("token != '<*>'")
         .select(*columns, "pos", F.xxhash64("leaf", "pos", "token").alias("own_a"))
     )
 
 
-def line_constants(lines: DataFrame, least_lines: int, scratch: Scratch) -> DataFrame:
-    """``line_key`` and ``template`` of the distinct lines in ``lines`` that have enough constant tokens."""
+def token_sets(lines: DataFrame, least_lines: int, scratch: Scratch) -> DataFrame:
+    """The common tokens of each distinct line in ``lines`` that has enough of them.
+
+    ``lines`` holds whole leaves.  Only common tokens are grouped by line: they are few, so every task gets their list.
+    """
     counted = leaf_tokens(lines).groupBy("own_a").agg(F.count("*").alias("lines"))
     common = scratch.stored(counted.where(F.col("lines") >= least_lines).select("own_a"), "common-tokens")
     each = lines.groupBy("line_key", "tokens", "line").agg(F.count("*").alias("n"))
-    # Sets of tokens are told apart by the exclusive or of two hashes, so one token is easily taken out.
-    own_b = F.xxhash64("own_a", "pos")
     sets = (
         leaf_tokens(each, "line_key", "tokens", "n")
-        .join(common, "own_a")
+        .join(F.broadcast(common), "own_a")
         .groupBy("line_key", "tokens", "n")
         .agg(
             F.bit_xor("own_a").alias("a"),
-            F.bit_xor(own_b).alias("b"),
+            F.bit_xor(F.xxhash64("own_a", "pos")).alias("b"),
             F.collect_list(F.struct("pos", "own_a")).alias("members"),
         )
         # One token less, as a line with another word in one place has.
         .where(F.size("members") + 1 >= CONSTANT_SHARE * F.col("tokens"))
     )
-    sets = scratch.stored(sets, "token-sets")
+    return scratch.stored(sets, "token-sets")
+
+
+def line_constants(lines: DataFrame, least_lines: int, scratch: Scratch) -> DataFrame:
+    """``line_key`` and ``template`` of the distinct lines in ``lines`` that have enough constant tokens."""
+    parts = [lines.where(F.pmod(leaf(), F.lit(TREE_PARTS)) == part) for part in range(TREE_PARTS)]
+    sets = reduce(DataFrame.union, [token_sets(part, least_lines, scratch) for part in parts])
+    # Sets of tokens are told apart by the exclusive or of two hashes, so one token is easily taken out.
+    own_b = F.xxhash64("own_a", "pos")
     distinct = sets.groupBy("a", "b", "tokens").agg(F.sum("n").alias("lines"), F.first("members").alias("members"))
     taken_out = distinct.select("a", "b", "tokens", "lines", F.inline("members").alias("pos", "own_a")).withColumns(
         {

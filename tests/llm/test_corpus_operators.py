@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lyricguard.llm.common import Scratch
 from lyricguard.llm.decontamination import drop_leaking, find_leaks
 from lyricguard.llm.language_model import score_texts
-from lyricguard.llm.line_templates import drop_recurring_lines
+from lyricguard.llm.line_templates import drop_recurring_lines, recurring_lines
 from lyricguard.llm.near_duplicates import near_duplicates
 from lyricguard.llm.packing import WordEncoder, pack_documents
 from lyricguard.llm.quality import fit, score_quality
@@ -45,6 +46,20 @@ def frame(spark, values):
     return spark.createDataFrame([(i, t, "extra") for i, t in enumerate(values)], DOCS).repartition(3)
 
 
+class WatchedScratch(Scratch):
+    """Keeps the row count and the plan of each stored table."""
+
+    def __init__(self):
+        super().__init__()
+        self.rows, self.plans = {}, {}
+
+    def stored(self, df, name):
+        table = super().stored(df, name)
+        self.rows[name] = table.count()
+        self.plans[name] = df._jdf.queryExecution().toString()
+        return table
+
+
 def test_pieces_are_the_greedy_longest_matches():
     rng = random.Random(3)
     vocabulary = {bytes(rng.choices(b"abc", k=rng.randint(1, 5))) for _ in range(40)}
@@ -125,6 +140,18 @@ def test_rows_without_an_id_hide_no_links(spark):
     assert {r.component_id for r in found} == {1} and len(found) == 4
 
 
+def test_tokens_that_few_lines_have_are_not_grouped_by_line(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with WatchedScratch() as scratch:
+            docs = frame(spark, [f"the same line in text number {i}\nword{i} of its own" for i in range(12)])
+            assert len(recurring_lines(docs, scratch).collect()) == 11
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in scratch.plans["token-sets"] and "SortMergeJoin" not in scratch.plans["token-sets"]
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(5)
     for size, symbols in ((0, 2), (1, 2), (60, 1), (500, 2), (900, 40)):
