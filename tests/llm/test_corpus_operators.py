@@ -13,7 +13,7 @@ from lyricguard.llm.common import Scratch
 from lyricguard.llm.decontamination import drop_leaking, find_leaks
 from lyricguard.llm.language_model import score_texts
 from lyricguard.llm.line_templates import drop_recurring_lines, recurring_lines
-from lyricguard.llm.near_duplicates import near_duplicates
+from lyricguard.llm.near_duplicates import grouped, near_duplicates
 from lyricguard.llm.packing import WordEncoder, pack_documents
 from lyricguard.llm.quality import fit, score_quality
 from lyricguard.llm.repeated_passages import MULTIPLIER, _mix, anchors, repeated_spans
@@ -140,6 +140,16 @@ def test_rows_without_an_id_hide_no_links(spark):
     assert {r.component_id for r in found} == {1} and len(found) == 4
 
 
+def test_texts_are_only_sent_to_blocks_with_a_similar_set(spark):
+    # Each made-up half is in two texts, so the others together hold all of a text that none of them resembles.
+    a, b, c, d = (" ".join(f"{half}{i}" for i in range(100)) for half in "abcd")
+    with WatchedScratch() as scratch:
+        values = [f"{a} {b}", f"{c} {d}", f"{a} {d}", f"{c} {b}"]
+        found = grouped(frame(spark, values), 85, 4, "doc_id", "text", scratch).collect()
+    assert all(r.doc_id == r.component_id for r in found) and len(found) == 4
+    assert scratch.rows["sets-apart"] > 0 and scratch.rows["blocks"] == 0
+
+
 def test_tokens_that_few_lines_have_are_not_grouped_by_line(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
