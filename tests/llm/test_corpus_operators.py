@@ -13,7 +13,7 @@ from lyricguard.llm.common import Scratch
 from lyricguard.llm.decontamination import drop_leaking, find_leaks
 from lyricguard.llm.language_model import score_texts
 from lyricguard.llm.line_templates import drop_recurring_lines, recurring_lines
-from lyricguard.llm.near_duplicates import grouped, near_duplicates
+from lyricguard.llm.near_duplicates import OUTLINE_BITS, grouped, near_duplicates, outlines_of
 from lyricguard.llm.packing import WordEncoder, pack_documents
 from lyricguard.llm.quality import fit, score_quality
 from lyricguard.llm.repeated_passages import MULTIPLIER, _mix, anchors, repeated_spans
@@ -117,6 +117,18 @@ def test_archive_round_trip(spark, tmp_path):
         assert page == 2 or b"".join(r.data for r in found[page]) == payload
 
 
+def test_outlines_tell_large_sets_apart():
+    members = np.random.default_rng(1).integers(0, 1 << 63, 6000).astype(np.uint64)
+    for size, differing in ((300, 60), (3000, 700)):
+        one, other = members[:size], members[differing // 2 : size + differing // 2]
+        bits = [np.frombuffer(outlines_of(half)[1], np.uint64) for half in (one, other)]
+        apart = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        # Never more than the members that differ, yet enough to see that the sets share less than 85%.
+        assert apart <= differing and apart * 185 > 2 * size * 15
+        held = np.unpackbits(np.frombuffer(outlines_of(one)[0], np.uint8))
+        assert held.sum() == len(set((one >> np.uint64(40)) % np.uint64(OUTLINE_BITS)))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     values = texts(120)
     sets = []
