@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lyricguard.operators import corpus as C
 from lyricguard.plans import corpus_jobs as J
 from lyricguard.plans import corpus_sql as S
 from lyricguard.sources.workspace import job_dir
@@ -94,3 +95,10 @@ def test_a_stopped_corpus_is_built_again(spark, tmp_path):
     (tables / "_SUCCESS").unlink()
     shutil.rmtree(next(tables.glob("split=*")))
     assert J.stored_corpus(spark, source).count() == 2
+
+
+def test_label_shares_read_the_corpus_once(spark):
+    corpus = spark.range(30).selectExpr("id", "cast(id % 3 = 0 as int) AS label")
+    found = C.label_distribution(corpus)
+    assert [tuple(row) for row in found.collect()] == [(0, 20, 20 / 30), (1, 10, 10 / 30)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
