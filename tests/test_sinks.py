@@ -2,9 +2,10 @@
 
 import json
 import os
+import time
 
 from lyricguard.operators.models import for_iterative_fit
-from lyricguard.sources.sinks import staged_table, write_records
+from lyricguard.sources.sinks import materialize, staged_table, write_records
 
 
 def test_staged_table_is_removed_after_use(spark, tmp_path):
@@ -24,6 +25,22 @@ def test_records_are_one_json_document(spark, tmp_path):
     assert json.loads(body) == {"model": "c", "f1_weighted": 0.5}
 
 
+def test_shuffle_files_go_with_the_write(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    stored = materialize(spark.range(1000).groupBy("id").count().repartition(3), str(tmp_path / "counts"))
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert stored.count() == 1000
+
+
 def test_fit_rows_are_coalesced_by_row_count(spark):
     df = spark.range(1000).repartition(8)
     small = for_iterative_fit(df, rows_per_partition=300)
