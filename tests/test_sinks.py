@@ -4,7 +4,7 @@ import json
 import os
 import time
 
-from lyricguard.operators.models import for_iterative_fit
+from lyricguard.operators.models import for_iterative_fit, for_tree_fit
 from lyricguard.sources.sinks import materialize, staged_table, write_records
 
 
@@ -49,3 +49,13 @@ def test_fit_rows_are_coalesced_by_row_count(spark):
     assert same.rdd.getNumPartitions() == 8
     small.unpersist()
     same.unpersist()
+
+
+def test_rows_for_trees_are_dealt_to_small_partitions(spark):
+    packed = for_tree_fit(spark.range(1000).coalesce(1), rows_per_partition=300)
+    assert packed.rdd.getNumPartitions() == 4 and packed.count() == 1000
+    assert max(packed.rdd.glom().map(len).collect()) <= 300
+    small = for_tree_fit(spark.range(1000).repartition(8), rows_per_partition=300)
+    assert small.rdd.getNumPartitions() == 8
+    packed.unpersist()
+    small.unpersist()
