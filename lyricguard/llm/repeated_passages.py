@@ -7,13 +7,14 @@ document has the same ones, all strings around the anchor are repeated.  The
 first of each kind of surroundings are sent as text to the shard of their anchor,
 and a suffix array of the shard shows which of their strings are shared.
 
-Equal hashes are confirmed by the bytes: surroundings that only share their
-hashes go to the shard of their anchor as well.
+Equal hashes are confirmed by a 128-bit digest of the bytes: surroundings that only
+share their hashes go to the shard of their anchor as well.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricguard.llm.common import map_batches, stored, table, text_bytes
-from lyricguard.llm.suffix_arrays import shared_prefixes, suffix_array
+from lyricguard.llm.common import Scratch, map_batches, stored, table, text_bytes
+from lyricguard.llm.suffix_arrays import numbers_at_each_byte, shared_prefixes, suffix_array
 
 ANCHOR = 16
 #: Bytes of text that one suffix array covers, unless the surroundings of one anchor are more.
@@ -33,16 +34,26 @@ BUCKETS_PER_PARTITION = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: What is known of an anchor in a document: the first with its surroundings, repeated, or to be searched.
 FIRST, COVERED, OPEN = 0, 1, 2
+#: Bytes of text whose anchors are looked for together.
+TEXT_AT_ONCE = 1 << 18
+#: Bytes of text whose anchors are dealt to buckets together.
+TEXT_PER_DEAL = 4 << 20
 #: Surroundings that a task remembers to have sent.
 REMEMBERED_PARTS = 1 << 16
-PARTS = "anchor long, key long, open boolean, doc_id long, text_key long, begin long, part binary"
+#: Surroundings with both halves of their digest.  Only open ones are searched, so only these have a place and text.
+PARTS = "anchor long, key long, digest long, digest_end long, doc_id long, text_key long, begin long, part binary"
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def _scatter(values: np.ndarray) -> np.ndarray:
     values = values * MULTIPLIER
     return values ^ (values >> np.uint64(32))
 
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Slower than scattering, but a change of any bit reaches all others, so that a second change cannot undo it."""
+    return _scatter(values ^ (values >> np.uint64(32))) * MULTIPLIER
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``pick`` (minimum or maximum) of every ``width`` neighbouring values."""
     done = 1
@@ -53,28 +64,62 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(
+    text: np.ndarray, length: int, ends: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the anchors of ``text`` (bytes), their hashes and hashes of their surroundings.
 
     The surroundings are all strings of ``length`` bytes that hold the anchor.
+    With ``ends``, the text is that of several documents, each up to its end.
     """
     if len(text) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    ends = np.array([len(text)]) if ends is None else ends
     width = length - ANCHOR + 1
-    eights = np.lib.stride_tricks.sliding_window_view(text, 8).copy().view(np.uint64).ravel()
-    hashes = _mix(_mix(eights[:-8]) + eights[8:])
+    eights = numbers_at_each_byte(text, "<u8").copy()
+    hashes = _scatter(_scatter(eights[:-8]) + eights[8:])
     smallest = _sliding(np.minimum, hashes, width)
+    # Strings that would reach into the next document.
+    across = (ends[:-1, None] - np.arange(1, length)).ravel()
+    smallest[across[(across >= 0) & (across < len(smallest))]] = 0
     around = np.concatenate([np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)])
     at = np.flatnonzero(_sliding(np.maximum, around, width) == hashes)
-    begin, end = surroundings(at, len(text), length)
+    first, last = document_bounds(at, ends)
+    inside = (at + ANCHOR <= last) & (last - first >= length)
+    at, first, last = at[inside], first[inside], last[inside]
+    begin, end = surroundings(at, first, last, length)
     keys = (end - begin).astype(np.uint64) * MULTIPLIER + (at - begin).astype(np.uint64)
     for read in range(0, 2 * length - ANCHOR, 8):
         keys = _mix(keys + eights[np.minimum(begin + read, end - 8)])
     return at, hashes[at], keys
 
 
-def surroundings(at: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.maximum(at - (length - ANCHOR), 0), np.minimum(at + length, size)
+def document_bounds(at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the document that holds each position."""
+    document = np.searchsorted(ends, at, "right")
+    return np.concatenate([[0], ends])[document], ends[document]
+
+
+def surroundings(at: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.maximum(at - (length - ANCHOR), first), np.minimum(at + length, last)
+
+
+def text_groups(texts: pa.Array, size: int = TEXT_AT_ONCE) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of about ``size`` bytes together, with the place of the first."""
+    first, group, held = 0, [], 0
+    for place, text in enumerate(texts):
+        group.append(text.as_py())
+        held += len(group[-1])
+        if held >= size:
+            yield first, group
+            first, group, held = place + 1, [], 0
+    if group:
+        yield first, group
+
+
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as one array of bytes, and where each of them ends."""
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
 
 
 def repeated_strings(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -123,30 +168,37 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per bucket and batch: the documents, how many anchors each has, the anchors and their surroundings."""
+        """A row per bucket and part of a batch: the documents, how many anchors each has, the anchors and their surroundings."""
         for batch in batches:
-            found = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                _, hashes, keys = anchors(np.frombuffer(text.as_py(), np.uint8), length)
-                found.append((np.full(len(hashes), doc), hashes, keys))
-            if not found:
-                continue
-            doc, anchor, key = map(np.concatenate, zip(*found))
-            bucket = ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            doc, bucket, anchor, key = doc[order], bucket[order], anchor[order], key[order]
-            starts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-            parts = [[], [], [], [], []]
-            for begin, end in zip(starts[:-1], starts[1:]):
-                own = doc[begin:end]
-                new = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                counts = np.diff(np.append(new, len(own))).astype(np.int32)
-                arrays = own[new], counts, anchor[begin:end], key[begin:end]
-                for part, value in zip(parts, (int(bucket[begin]), *(array.tobytes() for array in arrays))):
-                    part.append(value)
-            if parts[0]:
-                names = ["bucket", "docs", "counts", "anchors", "keys"]
-                yield pa.record_batch([pa.array(part) for part in parts], names=names)
+            ids, found, held = batch.column(0).to_numpy(), [], 0
+            for first, texts in text_groups(batch.column(1)):
+                text, ends = joined(texts)
+                at, hashes, keys = anchors(text, length, ends)
+                found.append((ids[first + np.searchsorted(ends, at, "right")], hashes, keys))
+                held += len(text)
+                if held >= TEXT_PER_DEAL:
+                    yield dealt(found)
+                    found, held = [], 0
+            if found:
+                yield dealt(found)
+
+    def dealt(found: list[tuple]) -> pa.RecordBatch:
+        doc, anchor, key = map(np.concatenate, zip(*found))
+        bucket = ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        doc, bucket, anchor, key = doc[order], bucket[order], anchor[order], key[order]
+        starts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+        rows = []
+        for begin, end in zip(starts[:-1], starts[1:]):
+            own = doc[begin:end]
+            new = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            counts = np.diff(np.append(new, len(own))).astype(np.int32)
+            arrays = own[new], counts, anchor[begin:end], key[begin:end]
+            rows.append((int(bucket[begin]), *(array.tobytes() for array in arrays)))
+        names = ["bucket", "docs", "counts", "anchors", "keys"]
+        kinds = [pa.int64()] + [pa.binary()] * 4
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors that lie in several documents.  Open ones are the first with their surroundings."""
@@ -185,38 +237,49 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     marks = map_batches(packed.repartition("bucket"), compare, "doc_id long, anchor long, key long, state int")
     marks = stored(per_document(marks), "anchor-marks")
 
-    def matching(text: np.ndarray, marked: pa.ListScalar) -> tuple[np.ndarray, ...]:
-        """Begins and ends of the surroundings of marked anchors, with their anchor, key and state."""
-        at, hashes, keys = anchors(text, length)
-        anchor, key = hashes.view(np.int64), keys.view(np.int64)
-        known = [marked.values.field(i).to_numpy() for i in range(3)]
-        own = np.flatnonzero(np.isin(key, known[1]))
-        states = dict(zip(zip(known[0].tolist(), known[1].tolist()), known[2].tolist()))
-        state = np.array([states.get(pair, -1) for pair in zip(anchor[own].tolist(), key[own].tolist())], np.int64)
-        own, state = own[state >= 0], state[state >= 0]
-        return *surroundings(at[own], len(text), length), anchor[own], key[own], state
+    def matching(texts: list[bytes], marks: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each text, begins and ends of the surroundings of its marked anchors, with their anchor, key and state."""
+        text, ends = joined(texts)
+        at, hashes, keys = anchors(text, length, ends)
+        first, last = document_bounds(at, ends)
+        begin, end = surroundings(at, first, last, length)
+        found = begin - first, end - first, hashes.view(np.int64), keys.view(np.int64)
+        cuts = np.searchsorted(at, np.concatenate([[0], ends]))
+        for marked, low, high in zip(marks, cuts[:-1], cuts[1:]):
+            begin, end, anchor, key = (column[low:high] for column in found)
+            states = {}
+            if marked.is_valid and len(marked):
+                known = [marked.values.field(i).to_pylist() for i in range(3)]
+                states = dict(zip(zip(known[0], known[1]), known[2]))
+            state = np.fromiter((states.get(pair, -1) for pair in zip(anchor.tolist(), key.tolist())), np.int64, len(key))
+            own = state >= 0
+            yield begin[own], end[own], anchor[own], key[own], state[own]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Surroundings of marked anchors; those that are not open only once per task."""
         sent: set[tuple] = set()
+        halves = struct.Struct("<qq").unpack
+        names = [field.split()[0] for field in PARTS.split(", ")]
+        kinds = [pa.int64()] * 7 + [pa.binary()]
         for batch in batches:
-            found = []
-            for doc, raw, marked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                raw = raw.as_py()
-                text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
-                marked_at = (column.tolist() for column in matching(np.frombuffer(raw, np.uint8), marked))
-                for begin, end, anchor, key, state in zip(*marked_at):
-                    part = raw[begin:end]
-                    if state != OPEN:
-                        if (key, part) in sent:
-                            continue
-                        if len(sent) >= REMEMBERED_PARTS:
-                            sent.clear()
-                        sent.add((key, part))
-                    found.append((anchor, key, state == OPEN, doc, text_key, begin, part))
-            if found:
-                names = [field.split()[0] for field in PARTS.split(", ")]
-                yield pa.record_batch([pa.array(column) for column in zip(*found)], names=names)
+            ids = batch.column(0).to_pylist()
+            for first, texts in text_groups(batch.column(1)):
+                found = []
+                marks = batch.column(2).slice(first, len(texts))
+                for doc, raw, marked_at in zip(ids[first:], texts, matching(texts, marks)):
+                    text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
+                    for begin, end, anchor, key, state in zip(*(column.tolist() for column in marked_at)):
+                        part = raw[begin:end]
+                        if state != OPEN:
+                            if (key, part) in sent:
+                                continue
+                            if len(sent) >= REMEMBERED_PARTS:
+                                sent.clear()
+                            sent.add((key, part))
+                        place = (doc, text_key, begin, part) if state == OPEN else (None,) * 4
+                        found.append((anchor, key, *halves(hashlib.blake2b(part, digest_size=16).digest()), *place))
+                if found:
+                    yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*found), kinds)], names=names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One suffix array for as many anchors as fit in a shard."""
@@ -246,34 +309,36 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         return pa.record_batch([pa.array(column) for column in columns], names=["doc_id", "text_key", "begin"])
 
     by_id = rows.repartition("doc_id")
-    parts = stored(map_batches(by_id.join(marks, "doc_id"), send, PARTS), "marked-parts")
-    opened = parts.where("open")
-    kinds = parts.select("anchor", "key", "part").distinct().groupBy("anchor", "key").count()
-    unlike = stored(kinds.where("count > 1").select("anchor", "key", F.lit(OPEN).alias("unlike")), "unlike-parts")
-    if not unlike.isEmpty():
-        each = marks.select("doc_id", F.inline("marks")).join(unlike, ["anchor", "key"], "left")
-        marks = stored(per_document(each.withColumn("state", F.coalesce("unlike", "state"))), "confirmed-marks")
-        again = per_document(each.where("unlike IS NOT NULL").withColumn("state", F.col("unlike")))
-        opened = opened.union(map_batches(by_id.join(again, "doc_id"), send, PARTS))
-    parts = opened.select("anchor", "doc_id", "text_key", "begin", "part")
-    parts = parts.repartition("anchor").sortWithinPartitions("anchor")
-    shared_at = map_batches(parts, search, "doc_id long, text_key long, begin long")
-    shared_at = shared_at.groupBy("doc_id").agg(F.collect_set(F.struct("text_key", "begin")).alias("shared"))
+    with Scratch() as scratch:
+        parts = scratch.stored(map_batches(by_id.join(marks, "doc_id"), send, PARTS), "marked-parts")
+        opened = parts.where("part IS NOT NULL")
+        differ = (F.min("digest") != F.max("digest")) | (F.min("digest_end") != F.max("digest_end"))
+        kinds = parts.groupBy("anchor", "key").agg(differ.alias("differ"))
+        unlike = scratch.stored(kinds.where("differ").select("anchor", "key", F.lit(OPEN).alias("unlike")), "unlike-parts")
+        if not unlike.isEmpty():
+            each = marks.select("doc_id", F.inline("marks")).join(unlike, ["anchor", "key"], "left")
+            marks = stored(per_document(each.withColumn("state", F.coalesce("unlike", "state"))), "confirmed-marks")
+            again = per_document(each.where("unlike IS NOT NULL").withColumn("state", F.col("unlike")))
+            opened = opened.union(map_batches(by_id.join(again, "doc_id"), send, PARTS))
+        parts = opened.select("anchor", "doc_id", "text_key", "begin", "part")
+        parts = parts.repartition("anchor").sortWithinPartitions("anchor")
+        shared_at = map_batches(parts, search, "doc_id long, text_key long, begin long")
+        shared_at = shared_at.groupBy("doc_id").agg(F.collect_set(F.struct("text_key", "begin")).alias("shared"))
+        shared_at = stored(shared_at, "shared-strings")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
-            for raw, marked, shared in zip(*(batch.column(i) for i in (1, 2, 3))):
-                raw, shared = raw.as_py(), shared.as_py()
-                begins, ends = [np.zeros(0, np.int64)] * 2
-                if marked.is_valid:
-                    begins, ends, _, _, state = matching(np.frombuffer(raw, np.uint8), marked)
+            for first, texts in text_groups(batch.column(1)):
+                marks, shared_in = (batch.column(i).slice(first, len(texts)) for i in (2, 3))
+                for raw, shared, (begins, ends, _, _, state) in zip(texts, shared_in, matching(texts, marks)):
                     begins, ends = begins[state == COVERED], ends[state == COVERED]
-                if shared:
-                    text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
-                    own = np.array([at["begin"] for at in shared if at["text_key"] == text_key], np.int64)
-                    begins, ends = np.concatenate([begins, own]), np.concatenate([ends, own + length])
-                spans.append([{"begin": begin, "end": end} for begin, end in merged(begins, ends)])
+                    if shared.is_valid:
+                        text_key = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
+                        keys, starts = (shared.values.field(i).to_numpy() for i in range(2))
+                        own = starts[keys == text_key]
+                        begins, ends = np.concatenate([begins, own]), np.concatenate([ends, own + length])
+                    spans.append([{"begin": begin, "end": end} for begin, end in merged(begins, ends)])
             kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
             yield pa.record_batch([*batch.columns[:2], pa.array(spans, kind)], names=["doc_id", "text", "spans"])
 

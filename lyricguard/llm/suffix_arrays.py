@@ -22,11 +22,16 @@ def smaller_suffixes(text: np.ndarray) -> np.ndarray:
     return step[decided] > 0
 
 
+def numbers_at_each_byte(text: np.ndarray, kind: str) -> np.ndarray:
+    """A view of ``text`` with the number of eight bytes that starts at each byte."""
+    return np.ndarray(max(0, len(text) - 7), kind, np.ascontiguousarray(text), strides=(1,))
+
+
 def words_at(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Eight bytes from each start as one number that sorts as they do; zeros follow the text."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    return eights[np.minimum(starts, len(text))].copy().view(">u8").ravel().astype(np.uint64)
+    # Numbers in their places and the machine's own order are picked many times faster.
+    return numbers_at_each_byte(padded, ">u8").astype(np.uint64)[np.minimum(starts, len(text))]
 
 
 def sort_leftmost(

@@ -203,6 +203,32 @@ def test_repeated_spans_equal_brute_force(spark):
     check_repeated_spans(spark, texts(80))
 
 
+def test_anchors_of_joined_documents_are_those_of_each():
+    # Made-up documents, some too short and some of zero bytes only.
+    rng = np.random.default_rng(4)
+    documents = [rng.integers(0, 1 + 25 * (i % 3), rng.integers(0, 200)).astype(np.uint8) for i in range(60)]
+    ends = np.cumsum([len(document) for document in documents])
+    at, hashes, keys = anchors(np.concatenate(documents), 50, ends)
+    alone = [anchors(document, 50) for document in documents]
+    assert at.tolist() == [p + end - len(d) for (own, _, _), d, end in zip(alone, documents, ends) for p in own]
+    assert hashes.tolist() == [h for _, own, _ in alone for h in own]
+    assert keys.tolist() == [k for _, _, own in alone for k in own]
+
+
+def test_only_searched_surroundings_are_stored_with_text(spark, monkeypatch):
+    tables = {}
+
+    def stored(scratch, df, name):
+        tables[name] = df.localCheckpoint()
+        return tables[name]
+
+    monkeypatch.setattr(Scratch, "stored", stored)
+    passage = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 400)))
+    check_repeated_spans(spark, [passage, passage, passage])
+    parts = tables["marked-parts"]
+    assert parts.count() > 0 and parts.where("part IS NOT NULL").isEmpty()
+
+
 def test_unlike_passages_with_equal_hashes_stay(spark):
     # Made-up texts: the second's first 16 bytes are chosen so that the surroundings of an anchor hash alike.
     rng = np.random.default_rng(8)
