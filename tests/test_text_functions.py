@@ -1,9 +1,11 @@
 """Cleaning, label spellings and the corpus rules on hand-built rows."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from lyricguard.functions.text import clean_text, normalize_label
+from lyricguard.functions.text import SYMBOL_PATTERN, SYMBOL_RANGES, TAG_PATTERN, URL_PATTERN, clean_text, normalize_label
 from lyricguard.operators.corpus import build_corpus, corpus_rejects
 
 CLEAN_CASES = [
@@ -41,11 +43,39 @@ def test_clean_text_is_idempotent_and_tidy(spark, sf001):
         assert "  " not in r["c"] and r["c"] == r["c"].strip()
 
 
+def test_cleaning_is_faster_than_by_negation(spark):
+    # Made-up lyrics, long enough for the cleaning to outweigh the start of a job.
+    line = F.concat_ws(" ", F.lit("Don't go, [Verse 1] my CANCI\u00d3N \u2013 www.example.org\n"), F.col("id"))
+    songs = spark.range(0, 8000, 1, 8).select(F.repeat(line, 30).alias("text")).persist()
+    replaced = F.lower("text")
+    for pattern in (TAG_PATTERN, URL_PATTERN, SYMBOL_PATTERN):
+        replaced = F.regexp_replace(replaced, pattern, " ")
+    replaced = F.trim(replaced)
+    assert songs.where(clean_text("text") != replaced).isEmpty()
+
+    def seconds(cleaned):
+        started = time.perf_counter()
+        songs.select(cleaned.alias("text")).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - started
+
+    try:
+        pairs = [(seconds(clean_text("text")), seconds(replaced)) for _ in range(4)]
+    finally:
+        songs.unpersist()
+    assert min(own for own, _ in pairs) < 0.75 * min(other for _, other in pairs), pairs
+
+
 POSITIVE = ["1", "true", " YES\t", "Explicit", "E", " yes\n"]
 NEGATIVE = ["0", "false", "No", "non-explicit", "Non Explicit", "clean", "NE", "no "]
 UNKNOWN = [None, "", "y", "2", "1.0", "not explicit", "non  explicit", "maybe"]
 
 
+def test_symbol_ranges_hold_all_that_words_do_not(spark):
+    places = [*range(0x3000), 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]
+    rows = spark.createDataFrame([(chr(place),) for place in places], "c string")
+    assert rows.where(F.col("c").rlike(SYMBOL_RANGES) != F.col("c").rlike(SYMBOL_PATTERN)).isEmpty()
+
+
 def test_label_spellings(spark):
     values = [(v,) for v in POSITIVE + NEGATIVE + UNKNOWN]
     got = [r[0] for r in spark.createDataFrame(values, "v string").select(normalize_label("v")).collect()]
